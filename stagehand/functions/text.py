@@ -10,13 +10,14 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 WHITESPACE = "\t\n\x0b\x0c\r "
 WHITESPACE_CLASS = r"[\t\n\x0B\f\r ]"
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _nfc_trim_lower(s: pd.Series) -> pd.Series:
     def norm(v):
         if v is None:

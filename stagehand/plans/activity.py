@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagehand.functions.clean import nan_to_null_column
-from stagehand.plans.feed import current_milestones
+from stagehand.plans.feed import CURRENT_MILESTONES_CTE, current_milestones
 from stagehand.session import read_table
 
 
@@ -120,3 +120,55 @@ def organization_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orgs.join(counts, "object_id", "left").select(
         "org_id", "object_id", *[F.coalesce(F.col(k), F.lit(0)).cast("bigint").alias(k) for k in kinds]
     )
+
+
+# Reference SQL (DuckDB dialect) for tests.
+COMPANY_FUNDING_SUMMARY_SQL = """
+SELECT f.object_id, o.name, f.rounds, f.priced_rounds, f.total_raised_usd, f.first_funded_at, f.last_funded_at
+FROM (SELECT object_id, count(*) AS rounds,
+        count(*) FILTER (WHERE raised_amount_usd IS NOT NULL AND NOT isnan(raised_amount_usd)) AS priced_rounds,
+        sum(raised_amount_usd) FILTER (WHERE raised_amount_usd IS NOT NULL AND NOT isnan(raised_amount_usd)) AS total_raised_usd,
+        min(funded_at) AS first_funded_at, max(funded_at) AS last_funded_at
+      FROM funding_rounds WHERE object_id IS NOT NULL GROUP BY object_id) f
+LEFT JOIN (SELECT object_id, arg_min(name, org_id) AS name FROM organizations GROUP BY object_id) o
+  ON o.object_id = f.object_id
+"""
+
+INVESTOR_PORTFOLIO_SUMMARY_SQL = """
+SELECT investor_object_id, count(*) AS investments, count(DISTINCT funding_round_id) AS rounds,
+  count(DISTINCT funded_object_id) AS companies, min(created_at) AS first_at, max(created_at) AS last_at
+FROM investments GROUP BY investor_object_id
+"""
+
+FUNDING_BY_TYPE_AND_YEAR_SQL = """
+SELECT CAST(year(funded_at) AS INTEGER) AS year, funding_round_type, count(*) AS rounds,
+  sum(raised_amount_usd) FILTER (WHERE raised_amount_usd IS NOT NULL AND NOT isnan(raised_amount_usd)) AS total_raised_usd,
+  avg(raised_amount_usd) FILTER (WHERE raised_amount_usd IS NOT NULL AND NOT isnan(raised_amount_usd)) AS mean_raised_usd
+FROM funding_rounds GROUP BY 1, 2
+"""
+
+ACQUISITIONS_BY_ACQUIRER_SQL = """
+SELECT acquiring_object_id, count(*) AS acquisitions, count(DISTINCT acquired_object_id) AS targets,
+  count(*) FILTER (WHERE price_currency_code = 'USD' AND price_amount > 0) AS priced,
+  sum(price_amount) FILTER (WHERE price_currency_code = 'USD' AND price_amount > 0) AS total_price_usd,
+  min(acquired_at) AS first_at, max(acquired_at) AS last_at
+FROM acquisitions GROUP BY acquiring_object_id
+"""
+
+CURRENT_ROLES_BY_ORGANIZATION_SQL = """
+SELECT relationship_object_id, count(DISTINCT relationship_id) AS roles,
+  count(DISTINCT person_object_id) AS people,
+  count(DISTINCT relationship_id) FILTER (WHERE lower(title) LIKE '%founder%') AS founder_roles
+FROM relationships WHERE is_past = false AND relationship_object_id IS NOT NULL
+GROUP BY relationship_object_id
+"""
+
+ORGANIZATION_ACTIVITY_SQL = CURRENT_MILESTONES_CTE + """
+SELECT o.org_id, o.object_id,
+  (SELECT count(*) FROM funding_rounds f WHERE f.object_id = o.object_id) AS rounds,
+  (SELECT count(*) FROM investments i WHERE i.investor_object_id = o.object_id) AS investments_made,
+  (SELECT count(*) FROM acquisitions a WHERE a.acquiring_object_id = o.object_id) AS acquisitions_made,
+  (SELECT count(*) FROM acquisitions a WHERE a.acquired_object_id = o.object_id) AS times_acquired,
+  (SELECT count(*) FROM current_milestones m WHERE m.object_id = o.object_id) AS milestones
+FROM organizations o
+"""

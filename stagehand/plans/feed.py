@@ -245,3 +245,158 @@ def feed_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
         "field", (F.col("_total") - F.col("_present")).alias("absent_records")
     )
     return per_type.join(absent, "field").select("field", "json_type", "records", "windows", "absent_records")
+
+
+# Reference SQL (DuckDB dialect) for tests. The date a feed text names, with
+# ``{s}`` standing for the text expression.
+FEED_DATE_SQL = (
+    "(CASE WHEN regexp_full_match({s}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN CAST(try_strptime({s}, '%Y-%m-%d') AS DATE)"
+    " WHEN regexp_full_match({s}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') THEN CAST(try_strptime({s}, '%Y-%m-%d %H:%M:%S') AS DATE)"
+    " WHEN regexp_full_match({s}, '\\d{{2}}/\\d{{2}}/\\d{{4}}') THEN CAST(try_strptime({s}, '%d/%m/%Y') AS DATE) END)"
+)
+
+# Every record typed by name: a value of the wrong JSON type is NULL.
+PARSED_RECORDS_SQL = """
+SELECT request_id, seq,
+  CASE WHEN json_type(record, '$.milestone_id') IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract(record, '$.milestone_id') AS BIGINT) END AS milestone_id,
+  CASE WHEN json_type(record, '$.object_id') = 'VARCHAR' THEN json_extract_string(record, '$.object_id') END AS object_id,
+  CASE WHEN json_type(record, '$.milestone_at') = 'VARCHAR' THEN json_extract_string(record, '$.milestone_at') END AS milestone_at,
+  CASE WHEN json_type(record, '$.milestone_code') = 'VARCHAR' THEN json_extract_string(record, '$.milestone_code') END AS milestone_code,
+  CASE WHEN json_type(record, '$.description') = 'VARCHAR' THEN json_extract_string(record, '$.description') END AS description,
+  CASE WHEN json_type(record, '$.source_url') = 'VARCHAR' THEN json_extract_string(record, '$.source_url') END AS source_url,
+  CASE WHEN json_type(record, '$.valuation_usd') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(json_extract(record, '$.valuation_usd') AS DOUBLE) END AS valuation_usd,
+  CASE WHEN json_type(record, '$.created_at') = 'VARCHAR' THEN json_extract_string(record, '$.created_at') END AS created_at,
+  CASE WHEN json_type(record, '$.updated_at') = 'VARCHAR' THEN json_extract_string(record, '$.updated_at') END AS updated_at,
+  CASE WHEN json_type(record, '$.meta') = 'OBJECT' THEN {
+    'confidence': CASE WHEN json_type(record, '$.meta.confidence') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(json_extract(record, '$.meta.confidence') AS DOUBLE) END,
+    'source_description': CASE WHEN json_type(record, '$.meta.source_description') = 'VARCHAR' THEN json_extract_string(record, '$.meta.source_description') END,
+    'tags': CASE WHEN json_type(record, '$.meta.tags') = 'ARRAY' THEN CAST(json_extract(record, '$.meta.tags') AS VARCHAR[]) END
+  } END AS meta
+FROM milestone_feed
+"""
+
+# The current milestones: latest revision per milestone_id, NaN as NULL.
+CURRENT_MILESTONES_CTE = (
+    "WITH parsed AS (" + PARSED_RECORDS_SQL + "), current_milestones AS ("
+    " SELECT milestone_id, object_id, milestone_at, milestone_code, description, source_url,"
+    " CASE WHEN isnan(valuation_usd) THEN NULL ELSE valuation_usd END AS valuation_usd, created_at, updated_at, meta"
+    " FROM (SELECT *, row_number() OVER (PARTITION BY milestone_id ORDER BY updated_at DESC NULLS LAST,"
+    " request_id DESC, seq DESC) AS rn FROM parsed WHERE milestone_id IS NOT NULL) WHERE rn = 1) "
+)
+
+MERGE_MILESTONE_REVISIONS_SQL = CURRENT_MILESTONES_CTE + "SELECT * FROM current_milestones"
+
+JSON_RECORDS_TO_TABLE_SQL = PARSED_RECORDS_SQL
+
+EXTRACT_MILESTONE_FEED_SQL = (
+    CURRENT_MILESTONES_CTE
+    + "SELECT * FROM current_milestones WHERE "
+    + FEED_DATE_SQL.format(s="milestone_at")
+    + " BETWEEN DATE '2000-01-01' AND DATE '2005-12-31'"
+)
+
+FEED_PROFILE_SQL = (
+    CURRENT_MILESTONES_CTE
+    + "SELECT count(*) AS total_records, min(milestone_at) AS range_start, max(milestone_at) AS range_end,"
+    " count(DISTINCT milestone_code) + max(CASE WHEN milestone_code IS NULL THEN 1 ELSE 0 END) AS unique_codes,"
+    " count(*) FILTER (WHERE object_id IS NULL OR object_id = '') AS missing_ids FROM current_milestones WHERE "
+    + FEED_DATE_SQL.format(s="milestone_at")
+    + " BETWEEN DATE '2000-01-01' AND DATE '2010-12-31'"
+)
+
+FEED_PROFILE_BY_YEAR_SQL = (
+    CURRENT_MILESTONES_CTE
+    + "SELECT CAST(year(d) AS INTEGER) AS year, count(*) AS total_records, min(milestone_at) AS range_start,"
+    " max(milestone_at) AS range_end,"
+    " count(DISTINCT milestone_code) + max(CASE WHEN milestone_code IS NULL THEN 1 ELSE 0 END) AS unique_codes,"
+    " count(*) FILTER (WHERE object_id IS NULL OR object_id = '') AS missing_ids"
+    " FROM (SELECT *, " + FEED_DATE_SQL.format(s="milestone_at") + " AS d FROM current_milestones)"
+    " WHERE d IS NOT NULL GROUP BY 1"
+)
+
+VALUE_RANGE_MILESTONE_DATES_SQL = (
+    CURRENT_MILESTONES_CTE + "SELECT min(milestone_at) AS range_start, max(milestone_at) AS range_end FROM current_milestones"
+)
+
+PROJECT_DISTINCT_MILESTONE_CODES_SQL = CURRENT_MILESTONES_CTE + "SELECT DISTINCT milestone_code FROM current_milestones"
+
+MILESTONE_DATE_FORMATS_SQL = (
+    CURRENT_MILESTONES_CTE
+    + "SELECT format, count(*) AS values, min(milestone_at) AS min_value, max(milestone_at) AS max_value FROM ("
+    " SELECT milestone_at, CASE WHEN milestone_at IS NULL THEN 'missing' WHEN milestone_at = '' THEN 'empty'"
+    " WHEN regexp_full_match(milestone_at, '\\d{4}-\\d{2}-\\d{2}') AND try_strptime(milestone_at, '%Y-%m-%d') IS NOT NULL THEN 'iso_date'"
+    " WHEN regexp_full_match(milestone_at, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}') AND try_strptime(milestone_at, '%Y-%m-%d %H:%M:%S') IS NOT NULL THEN 'iso_datetime'"
+    " WHEN regexp_full_match(milestone_at, '\\d{2}/\\d{2}/\\d{4}') AND try_strptime(milestone_at, '%d/%m/%Y') IS NOT NULL THEN 'day_month_year'"
+    " ELSE 'other' END AS format FROM current_milestones) GROUP BY format"
+)
+
+BLANK_COUNTS_CURRENT_MILESTONES_SQL = CURRENT_MILESTONES_CTE + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL{blank}) AS blank_count,"
+    f" count(*) FILTER (WHERE {c} IS NULL) AS null_count FROM current_milestones"
+    for c, blank in [
+        ("milestone_id", " OR milestone_id = 0"),
+        ("object_id", " OR object_id = ''"),
+        ("milestone_at", " OR milestone_at = ''"),
+        ("milestone_code", " OR milestone_code = ''"),
+        ("description", " OR description = ''"),
+        ("source_url", " OR source_url = ''"),
+        ("valuation_usd", " OR valuation_usd = 0"),
+        ("created_at", " OR created_at = ''"),
+        ("updated_at", " OR updated_at = ''"),
+        ("meta", ""),
+    ]
+)
+
+FEED_REQUEST_AUDIT_SQL = """
+SELECT window_start, window_end, count(*) AS attempts,
+  count(*) FILTER (WHERE status IS NULL OR status <> 200) AS failures,
+  count(*) FILTER (WHERE status = 200) AS successes,
+  count(*) FILTER (WHERE status = 200) > 0 AS succeeded,
+  min(fetched_at) FILTER (WHERE status = 200) AS first_success_at,
+  arg_max(status, (fetched_at, request_id)) AS last_status
+FROM feed_requests GROUP BY window_start, window_end
+"""
+
+_RECORD_DATES_SQL = (
+    "SELECT request_id, seq, record, CASE WHEN json_type(record, '$.milestone_id') IN ('UBIGINT', 'BIGINT')"
+    " THEN CAST(json_extract(record, '$.milestone_id') AS BIGINT) END AS milestone_id, "
+    + FEED_DATE_SQL.format(
+        s="(CASE WHEN json_type(record, '$.milestone_at') = 'VARCHAR' THEN json_extract_string(record, '$.milestone_at') END)"
+    )
+    + " AS milestone_date FROM milestone_feed"
+)
+
+FEED_WINDOW_RECONCILIATION_SQL = (
+    "WITH d AS (" + _RECORD_DATES_SQL + ") "
+    "SELECT r.request_id, r.window_start, r.window_end, count(d.request_id) AS records,"
+    " count(DISTINCT d.milestone_id) AS milestones,"
+    " count(d.request_id) FILTER (WHERE d.milestone_date < CAST(r.window_start AS DATE) OR d.milestone_date > CAST(r.window_end AS DATE)) AS outside,"
+    " count(d.request_id) FILTER (WHERE d.milestone_date IS NULL) AS undated"
+    " FROM feed_requests r LEFT JOIN d ON d.request_id = r.request_id WHERE r.status = 200"
+    " GROUP BY r.request_id, r.window_start, r.window_end"
+)
+
+LATE_MILESTONE_RECORDS_SQL = (
+    "WITH d AS (" + _RECORD_DATES_SQL + ") "
+    "SELECT d.request_id, d.seq, d.milestone_id, d.milestone_date, r.window_start,"
+    " CAST(date_diff('day', d.milestone_date, CAST(r.window_start AS DATE)) AS INTEGER) AS days_late"
+    " FROM d JOIN feed_requests r ON r.request_id = d.request_id WHERE d.milestone_date < CAST(r.window_start AS DATE)"
+)
+
+FEED_RANGE_SCAN_SQL = (
+    "WITH d AS (" + _RECORD_DATES_SQL + ") "
+    "SELECT DISTINCT milestone_id, record FROM d WHERE milestone_date BETWEEN DATE '2003-01-01' AND DATE '2003-12-31'"
+)
+
+FEED_SCHEMA_DRIFT_SQL = """
+WITH k AS (SELECT request_id, record, unnest(json_keys(record)) AS field FROM milestone_feed),
+t AS (SELECT k.request_id, field, CASE json_type(record, '$."' || field || '"')
+        WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+        WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_type FROM k),
+n AS (SELECT count(*) AS total FROM milestone_feed),
+p AS (SELECT field, count(*) AS present FROM t GROUP BY field)
+SELECT t.field, t.json_type, count(*) AS records, count(DISTINCT (r.window_start, r.window_end)) AS windows,
+  any_value(n.total - p.present) AS absent_records
+FROM t JOIN p USING (field) CROSS JOIN n LEFT JOIN feed_requests r ON r.request_id = t.request_id
+GROUP BY t.field, t.json_type
+"""

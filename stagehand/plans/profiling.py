@@ -149,3 +149,114 @@ def key_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
             )
         )
     return _union_all(parts)
+
+
+# Reference SQL (DuckDB dialect) for tests, over the tables' declared columns.
+#: Declared columns of the source tables with their Spark type spelling.
+SOURCE_COLUMNS = {
+    "organizations": [
+        ("org_id", "LongType()"), ("object_id", "StringType()"), ("entity_type", "StringType()"),
+        ("name", "StringType()"), ("normalized_name", "StringType()"), ("category_code", "StringType()"),
+        ("status", "StringType()"), ("founded_at", "DateType()"), ("closed_at", "DateType()"),
+        ("domain", "StringType()"), ("homepage_url", "StringType()"), ("country_code", "StringType()"),
+        ("city", "StringType()"), ("description", "StringType()"), ("tag_list", "StringType()"),
+        ("created_at", "TimestampNTZType()"), ("updated_at", "TimestampNTZType()"),
+    ],
+    "people": [
+        ("person_id", "LongType()"), ("object_id", "StringType()"), ("first_name", "StringType()"),
+        ("last_name", "StringType()"), ("birthplace", "StringType()"), ("affiliation_name", "StringType()"),
+    ],
+    "relationships": [
+        ("relationship_id", "LongType()"), ("person_object_id", "StringType()"),
+        ("relationship_object_id", "StringType()"), ("start_at", "DateType()"), ("end_at", "DateType()"),
+        ("is_past", "BooleanType()"), ("sequence", "IntegerType()"), ("title", "StringType()"),
+        ("created_at", "TimestampNTZType()"), ("updated_at", "TimestampNTZType()"),
+    ],
+    "funding_rounds": [
+        ("funding_round_id", "LongType()"), ("object_id", "StringType()"), ("funded_at", "DateType()"),
+        ("funding_round_type", "StringType()"), ("funding_round_code", "StringType()"),
+        ("raised_amount_usd", "DoubleType()"), ("raised_amount", "DoubleType()"),
+        ("raised_currency_code", "StringType()"), ("pre_money_valuation_usd", "DoubleType()"),
+        ("post_money_valuation_usd", "DoubleType()"), ("participants", "IntegerType()"),
+        ("source_url", "StringType()"), ("source_description", "StringType()"),
+        ("created_at", "TimestampNTZType()"), ("updated_at", "TimestampNTZType()"),
+    ],
+    "investments": [
+        ("investment_id", "LongType()"), ("funding_round_id", "LongType()"), ("funded_object_id", "StringType()"),
+        ("investor_object_id", "StringType()"), ("created_at", "TimestampNTZType()"),
+        ("updated_at", "TimestampNTZType()"),
+    ],
+    "acquisitions": [
+        ("acquisition_id", "LongType()"), ("acquiring_object_id", "StringType()"),
+        ("acquired_object_id", "StringType()"), ("term_code", "StringType()"), ("price_amount", "DoubleType()"),
+        ("price_currency_code", "StringType()"), ("acquired_at", "DateType()"), ("source_url", "StringType()"),
+        ("source_description", "StringType()"), ("created_at", "TimestampNTZType()"),
+        ("updated_at", "TimestampNTZType()"),
+    ],
+}
+
+
+def _distinct_with_null_sql(c: str) -> str:
+    return f'count(DISTINCT "{c}") + max(CASE WHEN "{c}" IS NULL THEN 1 ELSE 0 END)'
+
+
+def _column_profile_sql(table: str, with_table: bool = False) -> str:
+    prefix = f"'{table}' AS table_name, " if with_table else ""
+    return " UNION ALL ".join(
+        f"SELECT {prefix}'{c}' AS column_name, '{t}' AS data_type, count(*) AS rows,"
+        f' count(*) FILTER (WHERE "{c}" IS NULL) AS missing_values, {_distinct_with_null_sql(c)} AS unique_values'
+        f" FROM {table}"
+        for c, t in SOURCE_COLUMNS[table]
+    )
+
+
+COLUMN_PROFILE_ORGANIZATIONS_SQL = _column_profile_sql("organizations")
+
+PROFILE_ALL_SOURCE_TABLES_SQL = " UNION ALL ".join(_column_profile_sql(t, True) for t in SOURCE_COLUMNS)
+
+TABLE_PROFILE_FUNDING_ROUNDS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, '{t}' AS data_type, (SELECT count(*) FROM funding_rounds) AS row_count"
+    for c, t in SOURCE_COLUMNS["funding_rounds"]
+)
+
+ROW_COUNTS_ALL_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}"
+    for t in ["organizations", "people", "relationships", "funding_rounds", "investments", "acquisitions",
+              "feed_requests", "milestone_feed", "quality_rules", "source_tables"]
+)
+
+NULL_COUNTS_FUNDING_ROUNDS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+    + (f"count(*) FILTER (WHERE isnan({c}))" if t == "DoubleType()" else "CAST(NULL AS BIGINT)")
+    + " AS nan_count FROM funding_rounds"
+    for c, t in SOURCE_COLUMNS["funding_rounds"]
+)
+
+DISTINCT_COUNTS_PEOPLE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {_distinct_with_null_sql(c)} AS distinct_count FROM people"
+    for c, _ in SOURCE_COLUMNS["people"]
+)
+
+NAN_TO_NULL_FUNDING_ROUNDS_SQL = """
+SELECT funding_round_id,
+  CASE WHEN isnan(raised_amount_usd) THEN NULL ELSE raised_amount_usd END AS raised_amount_usd,
+  CASE WHEN isnan(raised_amount) THEN NULL ELSE raised_amount END AS raised_amount,
+  CASE WHEN isnan(pre_money_valuation_usd) THEN NULL ELSE pre_money_valuation_usd END AS pre_money_valuation_usd,
+  CASE WHEN isnan(post_money_valuation_usd) THEN NULL ELSE post_money_valuation_usd END AS post_money_valuation_usd
+FROM funding_rounds
+"""
+
+NULL_FILTER_FUNDING_AMOUNTS_SQL = "SELECT * FROM funding_rounds WHERE raised_amount_usd IS NULL"
+
+DISTINCT_ROUND_TYPES_SQL = "SELECT DISTINCT funding_round_type FROM funding_rounds"
+
+PREVIEW_ORGANIZATIONS_SQL = "SELECT * FROM organizations ORDER BY org_id LIMIT 5"
+
+KEY_SKEW_REPORT_SQL = "SELECT *, top_count / non_null AS top_share FROM (" + " UNION ALL ".join(
+    f"""SELECT '{k}' AS key_column, (SELECT count({k.split('.')[1]}) FROM {k.split('.')[0]}) AS non_null,
+  (SELECT count(DISTINCT {k.split('.')[1]}) FROM {k.split('.')[0]}) AS distinct_values,
+  (SELECT v FROM (SELECT CAST({k.split('.')[1]} AS VARCHAR) AS v, count(*) AS n FROM {k.split('.')[0]}
+     WHERE {k.split('.')[1]} IS NOT NULL GROUP BY 1) ORDER BY n DESC, v ASC LIMIT 1) AS top_value,
+  (SELECT max(n) FROM (SELECT count(*) AS n FROM {k.split('.')[0]} WHERE {k.split('.')[1]} IS NOT NULL GROUP BY {k.split('.')[1]})) AS top_count"""
+    for k in JOIN_KEYS
+) + ")"

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from stagehand.functions import text as X
 from stagehand.functions.metrics import FLOATING, INTEGRAL, col, row_count
 from stagehand.operators import quality as Q
-from stagehand.plans.feed import current_milestones
+from stagehand.plans.feed import CURRENT_MILESTONES_CTE, current_milestones
 from stagehand.session import read_table
 
 SOURCE_TABLES = ["organizations", "people", "relationships", "funding_rounds", "investments", "acquisitions"]
@@ -317,3 +317,96 @@ def numeric_sanity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         ]
         parts.append(wide.select(F.inline(F.array(*rows))))
     return _union_all(parts)
+
+
+# Reference SQL (DuckDB dialect) for tests.
+def _rule_sql(dataset_sql: str, dataset: str, dimension: str, column: str, violation: str, limit: str) -> str:
+    passed = f"violations * 100 <= {limit} * total_rows" if dimension == Q.COMPLETENESS else "violations = 0"
+    return (
+        f"SELECT '{dataset}' AS dataset, '{dimension}' AS dimension, '{column}' AS column_name, total_rows, violations,"
+        f" 100.0 * violations / NULLIF(total_rows, 0) AS violation_pct, CAST({limit} AS DOUBLE) AS limit_pct,"
+        f" {passed} AS passed FROM (SELECT count(*) AS total_rows, count(*) FILTER (WHERE {violation}) AS violations"
+        f" FROM {dataset_sql})"
+    )
+
+
+COMPLETENESS_CHECK_FUNDING_AMOUNT_SQL = _rule_sql(
+    "funding_rounds", "funding_rounds", "completeness", "raised_amount_usd", "raised_amount_usd IS NULL", "5"
+)
+
+ALLOWED_VALUES_CHECK_ROUND_TYPE_SQL = _rule_sql(
+    "funding_rounds",
+    "funding_rounds",
+    "consistency",
+    "funding_round_type",
+    "funding_round_type IS NOT NULL AND funding_round_type NOT IN ('Seed', 'Series A', 'Series B', 'IPO')",
+    "0",
+)
+
+FUNDING_ROUNDS_QUALITY_REPORT_SQL = COMPLETENESS_CHECK_FUNDING_AMOUNT_SQL + " UNION ALL " + ALLOWED_VALUES_CHECK_ROUND_TYPE_SQL
+
+FUNDING_ROUNDS_QUALITY_BY_YEAR_SQL = """
+SELECT CAST(year(funded_at) AS INTEGER) AS year, count(*) AS rounds,
+  count(*) FILTER (WHERE raised_amount_usd IS NULL) AS null_amounts,
+  count(*) FILTER (WHERE raised_amount_usd IS NULL) * 100 <= 5 * count(*) AS amounts_passed,
+  count(*) FILTER (WHERE funding_round_type IS NOT NULL AND funding_round_type NOT IN ('Seed', 'Series A', 'Series B', 'IPO')) AS nonconforming_types,
+  count(*) FILTER (WHERE funding_round_type IS NULL) AS null_types
+FROM funding_rounds GROUP BY 1
+"""
+
+_FIRST_COLUMNS = [
+    ("organizations", "org_id"), ("people", "person_id"), ("relationships", "relationship_id"),
+    ("funding_rounds", "funding_round_id"), ("investments", "investment_id"),
+    ("acquisitions", "acquisition_id"), ("feed_requests", "request_id"),
+]
+
+KEY_UNIQUENESS_CHECK_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{k}' AS key_column, count(*) AS rows, count(DISTINCT {k}) AS distinct_keys,"
+    f" (SELECT count(*) FROM (SELECT {k} FROM {t} WHERE {k} IS NOT NULL GROUP BY {k} HAVING count(*) > 1)) AS duplicated_keys,"
+    f" count(*) - count(*) FILTER (WHERE {k} IS NULL) - count(DISTINCT {k}) AS excess_rows,"
+    f" count(*) FILTER (WHERE {k} IS NULL) AS null_keys FROM {t}"
+    for t, k in _FIRST_COLUMNS
+)
+
+EXACT_DUPLICATE_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, sum(n) AS rows, count(*) AS distinct_rows, sum(n) - count(*) AS duplicate_rows,"
+    f" count(*) FILTER (WHERE n > 1) AS duplicated_groups FROM (SELECT {t}.*, count(*) AS n FROM {t} GROUP BY ALL)"
+    for t in SOURCE_TABLES
+)
+
+_REFERENCES = [
+    ("funding_rounds.object_id", "funding_rounds", "object_id", "SELECT object_id AS v FROM organizations"),
+    ("investments.funded_object_id", "investments", "funded_object_id", "SELECT object_id AS v FROM organizations"),
+    ("acquisitions.acquiring_object_id", "acquisitions", "acquiring_object_id", "SELECT object_id AS v FROM organizations"),
+    ("acquisitions.acquired_object_id", "acquisitions", "acquired_object_id", "SELECT object_id AS v FROM organizations"),
+    ("relationships.relationship_object_id", "relationships", "relationship_object_id", "SELECT object_id AS v FROM organizations"),
+    ("relationships.person_object_id", "relationships", "person_object_id", "SELECT object_id AS v FROM people"),
+    ("investments.funding_round_id", "investments", "funding_round_id", "SELECT funding_round_id AS v FROM funding_rounds"),
+    ("investments.investor_object_id", "investments", "investor_object_id",
+     "SELECT object_id AS v FROM organizations UNION SELECT object_id FROM people"),
+    ("milestones.object_id", "current_milestones", "object_id",
+     "SELECT object_id AS v FROM organizations UNION SELECT object_id FROM people"),
+]
+
+REFERENTIAL_INTEGRITY_CHECK_SQL = CURRENT_MILESTONES_CTE + " UNION ALL ".join(
+    f"SELECT '{name}' AS reference, count(*) AS references,"
+    f" count(*) FILTER (WHERE c.{col_} NOT IN (SELECT v FROM ({parent}) WHERE v IS NOT NULL)) AS orphan_rows,"
+    f" count(DISTINCT c.{col_}) FILTER (WHERE c.{col_} NOT IN (SELECT v FROM ({parent}) WHERE v IS NOT NULL)) AS orphan_values"
+    f" FROM {child} c WHERE c.{col_} IS NOT NULL AND CAST(c.{col_} AS VARCHAR) <> ''"
+    for name, child, col_, parent in _REFERENCES
+)
+
+TEMPORAL_ORDER_VIOLATIONS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{check}' AS check_name,"
+    f" count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS rows_checked,"
+    f" count(*) FILTER (WHERE {a} < {b}) AS violations FROM {t}"
+    for t, check, a, b in [
+        ("organizations", "closed_before_founded", "closed_at", "founded_at"),
+        ("relationships", "ended_before_started", "end_at", "start_at"),
+        ("organizations", "updated_before_created", "updated_at", "created_at"),
+        ("relationships", "updated_before_created", "updated_at", "created_at"),
+        ("funding_rounds", "updated_before_created", "updated_at", "created_at"),
+        ("investments", "updated_before_created", "updated_at", "created_at"),
+        ("acquisitions", "updated_before_created", "updated_at", "created_at"),
+    ]
+)
