@@ -8,11 +8,13 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from stagehand.session import ship_package
+
 WHITESPACE = "\t\n\x0b\x0c\r "
 WHITESPACE_CLASS = r"[\t\n\x0B\f\r ]"
 
@@ -33,6 +35,7 @@ def match_key(c: Column) -> Column:
     Spark has no Unicode normalisation built in, so NFC runs in a small
     vectorised pandas UDF; everything around it stays JVM-side.
     """
+    ship_package(SparkSession.getActiveSession())
     key = _nfc_trim_lower(c)
     return F.when(key != "", key)
 

@@ -410,3 +410,14 @@ TEMPORAL_ORDER_VIOLATIONS_SQL = " UNION ALL ".join(
         ("acquisitions", "updated_before_created", "updated_at", "created_at"),
     ]
 )
+
+MILESTONES_QUALITY_REPORT_SQL = (
+    CURRENT_MILESTONES_CTE
+    + "SELECT 'milestones' AS dataset, 'completeness' AS dimension, 'object_id' AS column_name, total_rows, violations,"
+    " 100.0 * violations / NULLIF(total_rows, 0) AS violation_pct, 1.0 AS limit_pct, violations * 100 <= total_rows AS passed"
+    " FROM (SELECT count(*) AS total_rows, count(*) FILTER (WHERE object_id IS NULL) AS violations FROM current_milestones)"
+    " UNION ALL SELECT 'milestones', 'consistency', 'milestone_code', total_rows, violations,"
+    " 100.0 * violations / NULLIF(total_rows, 0), 0.0, violations = 0"
+    " FROM (SELECT count(*) AS total_rows, count(*) FILTER (WHERE milestone_code IS NOT NULL AND milestone_code NOT IN"
+    " ('PRODUCT_LAUNCH', 'FUNDING', 'ACQUISITION')) AS violations FROM current_milestones)"
+)

@@ -47,3 +47,30 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the ``stagehand`` package importable by Python workers.
+
+    Clusters ship it with ``--py-files``; a local session started from a
+    source checkout gets a zip of the package added once.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_stagehand_shipped", False):
+        return
+    import zipfile
+
+    import stagehand
+
+    pkg_dir = os.path.dirname(os.path.abspath(stagehand.__file__))
+    if sc.master.startswith("local"):
+        out_dir = tempfile.mkdtemp(prefix="stagehand-pkg-")
+        archive = os.path.join(out_dir, "stagehand.zip")
+        with zipfile.ZipFile(archive, "w") as zf:
+            for base, _, files in os.walk(pkg_dir):
+                for name in files:
+                    if name.endswith(".py"):
+                        full = os.path.join(base, name)
+                        zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+        sc.addPyFile(archive)
+    sc._stagehand_shipped = True
