@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stagehand.functions import metrics as M
 
@@ -55,45 +56,66 @@ def column_profile(df: DataFrame, columns: Sequence[str] | None = None, columns_
     return _unpivot(wide, rows)
 
 
-def approx_column_profile(df: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Column profile with HyperLogLog distinct counts for large, wide tables.
+def _hashable(c: Column, dtype) -> Column:
+    """One 64-bit hash per value; -0.0 is hashed as 0.0 and every NaN alike."""
+    if isinstance(dtype, M.FLOATING):
+        c = F.when(F.isnan(c), F.lit(float("nan"))).when(c == 0, F.lit(0.0)).otherwise(c.cast("double"))
+    elif isinstance(dtype, T.MapType):
+        c = F.array_sort(F.map_entries(c))
+    return F.xxhash64(c)
 
-    One scan gives exact row and NULL counts and the estimates. Columns whose
-    estimate is below ``exact_below`` are then counted exactly in a second,
-    cheap aggregate (few distinct values shuffle almost nothing), so small
-    counts are exact and large ones are within the sketch's error.
+
+def approx_column_profile(df: DataFrame, rsd: float = 0.02, exact_below: int = 1000) -> DataFrame:
+    """Column profile with HyperLogLog++ distinct counts for large, wide tables.
+
+    Values are unpivoted into (column, hash) pairs and grouped by column, so
+    each column carries one sketch through a single partial aggregation. Row
+    and NULL counts are exact. Columns whose estimate is below
+    ``exact_below`` are then counted exactly in a second, cheap aggregate
+    (few distinct values shuffle almost nothing), so small counts are exact
+    and large ones are within the sketch's error (``rsd`` relative standard
+    deviation).
     """
+    spark = df.sparkSession
     fields = df.schema.fields
-    aggs = [M.row_count().alias("_rows")]
-    for i, f in enumerate(fields):
-        c = M.col(f.name)
-        aggs.append(M.null_count(c).alias(f"_m{i}"))
-        aggs.append(M.approx_distinct_count(c, f.dataType, rsd).alias(f"_u{i}"))
-    wide = df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.lit(M.type_name(f.dataType)).alias("data_type"),
+    meta = spark.createDataFrame(
+        [(i, f.name, M.type_name(f.dataType)) for i, f in enumerate(fields)],
+        "i int, column_name string, data_type string",
+    )
+    pairs = F.array(
+        *[
+            F.struct(F.lit(i).alias("i"), _hashable(M.col(f.name), f.dataType).alias("h"), M.col(f.name).isNull().alias("n"))
+            for i, f in enumerate(fields)
+        ]
+    )
+    per_column = (
+        df.select(F.inline(pairs))
+        .groupBy("i")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if("n").alias("missing_values"),
+            (F.approx_count_distinct(F.when(~F.col("n"), F.col("h")), rsd) + F.max(F.col("n").cast("int"))).alias("u"),
+        )
+    )
+    total = df.agg(F.count(F.lit(1)).alias("_rows"))
+    approx = (
+        meta.join(per_column, "i", "left")
+        .join(F.broadcast(total), F.lit(True))
+        .select(
+            "column_name",
+            "data_type",
             F.col("_rows").alias("rows"),
-            F.col(f"_m{i}").alias("missing_values"),
-            F.col(f"_u{i}").alias("unique_values"),
+            F.coalesce("missing_values", F.lit(0)).cast("bigint").alias("missing_values"),
+            F.coalesce("u", F.lit(0)).cast("bigint").alias("unique_values"),
         )
-        for i, f in enumerate(fields)
-    ]
-    approx = _unpivot(wide, rows).cache()
+        .cache()
+    )
     small = [r["column_name"] for r in approx.where(F.col("unique_values") < exact_below).select("column_name").collect()]
     if not small:
         return approx
     exact = column_profile(df, columns=small).select("column_name", F.col("unique_values").alias("_exact"))
-    return (
-        approx.join(exact, "column_name", "left")
-        .select(
-            "column_name",
-            "data_type",
-            "rows",
-            "missing_values",
-            F.coalesce("_exact", "unique_values").alias("unique_values"),
-        )
+    return approx.join(exact, "column_name", "left").select(
+        "column_name", "data_type", "rows", "missing_values", F.coalesce("_exact", "unique_values").alias("unique_values")
     )
 
 
