@@ -71,7 +71,7 @@ class StagingArea:
             files = df.inputFiles()
         except Exception:
             files = []
-        if any(f.replace("file:", "").startswith(target.replace("file:", "") + "/") for f in files):
+        if any(_plain(f).startswith(_plain(target) + "/") for f in files):
             raise StagingError(f"source and target are the same staging table {name!r}")
 
     def overwrite(self, name: str, df: DataFrame, version: int | None = None) -> int:
@@ -117,6 +117,13 @@ class StagingArea:
             self._written.remove(path)
 
 
+def _plain(path: str) -> str:
+    """A path without its file scheme, for comparing local URIs and paths."""
+    if path.startswith("file:"):
+        path = "/" + path[len("file:") :].lstrip("/")
+    return path.rstrip("/")
+
+
 def check_targets(targets: Sequence[str]) -> None:
     """Reject duplicate target names before anything is written."""
     seen: set[str] = set()
