@@ -74,16 +74,19 @@ class StagingArea:
         if any(_plain(f).startswith(_plain(target) + "/") for f in files):
             raise StagingError(f"source and target are the same staging table {name!r}")
 
-    def overwrite(self, name: str, df: DataFrame, version: int | None = None) -> int:
+    def overwrite(self, name: str, df: DataFrame, version: int | None = None, from_itself: bool = False) -> int:
         """Replace table ``name`` with ``df`` (schema and rows); returns rows written.
 
         The row count is observed while writing, so the data is read once.
         With ``version``, that numbered version is (re)written: a stream writes
         version ``batch_id + 1`` from the version before it, so replaying a
-        batch rewrites the same content.
+        batch rewrites the same content. A load that reads its own target is
+        refused unless ``from_itself`` marks a merge of the table's older
+        version into a new one.
         """
-        if version is None:
+        if not from_itself:
             self._check_not_reading_target(df, name)
+        if version is None:
             path = self._next_version(name)
             mode = "errorifexists"
         else:
@@ -106,7 +109,7 @@ class StagingArea:
         if self.exists(name):
             combined = self.read(name).unionByName(updates, allowMissingColumns=True)
         merged = latest_by_key(combined, key, order_by, updates.columns)
-        return self.overwrite(name, merged)
+        return self.overwrite(name, merged, from_itself=True)
 
     def _drop_own_older(self, name: str, keep: str) -> None:
         """Remove superseded versions this area wrote in this run, keeping the
