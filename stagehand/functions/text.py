@@ -41,7 +41,12 @@ def match_key(c: Column) -> Column:
 
 
 def trim_ws(c: Column) -> Column:
-    return F.regexp_replace(c, r"^[\t\n\x0B\f\r ]+|[\t\n\x0B\f\r ]+$", "")
+    """Remove white space from both ends (no regular expression)."""
+    return F.btrim(c, F.lit(WHITESPACE))
+
+
+def _is_ws_char(c: Column) -> Column:
+    return c.isin(*WHITESPACE)
 
 
 def is_empty(c: Column) -> Column:
@@ -49,11 +54,14 @@ def is_empty(c: Column) -> Column:
 
 
 def is_blank_text(c: Column) -> Column:
-    return (c != "") & c.rlike(r"^[\t\n\x0B\f\r ]+$")
+    return (c != "") & (trim_ws(c) == "")
 
 
 def is_padded(c: Column) -> Column:
-    return ~is_blank_text(c) & (c != "") & c.rlike(r"^[\t\n\x0B\f\r ]|[\t\n\x0B\f\r ]$")
+    """Starts or ends with white space but is not all white space. Only the
+    first and last characters are inspected, so long texts cost nothing extra."""
+    edge = _is_ws_char(F.substring(c, 1, 1)) | _is_ws_char(F.substring(c, -1, 1))
+    return (c != "") & edge & (trim_ws(c) != "")
 
 
 def is_null_text(c: Column) -> Column:
@@ -61,4 +69,6 @@ def is_null_text(c: Column) -> Column:
 
 
 def is_non_ascii(c: Column) -> Column:
-    return c.rlike(r"[^\x00-\x7F]")
+    """Holds a code point above U+007F: its UTF-8 form is longer than its
+    character count."""
+    return F.octet_length(c) != F.char_length(c)

@@ -10,6 +10,7 @@ from stagehand.functions.dates import in_date_range
 from stagehand.functions.metrics import col
 from stagehand.operators import profile as P
 from stagehand.plans.feed import current_milestones
+from stagehand.plans.columns import SOURCE_COLUMNS
 from stagehand.plans.quality import SOURCE_TABLES
 from stagehand.session import read_table
 
@@ -152,50 +153,6 @@ def key_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) for tests, over the tables' declared columns.
-#: Declared columns of the source tables with their Spark type spelling.
-SOURCE_COLUMNS = {
-    "organizations": [
-        ("org_id", "LongType()"), ("object_id", "StringType()"), ("entity_type", "StringType()"),
-        ("name", "StringType()"), ("normalized_name", "StringType()"), ("category_code", "StringType()"),
-        ("status", "StringType()"), ("founded_at", "DateType()"), ("closed_at", "DateType()"),
-        ("domain", "StringType()"), ("homepage_url", "StringType()"), ("country_code", "StringType()"),
-        ("city", "StringType()"), ("description", "StringType()"), ("tag_list", "StringType()"),
-        ("created_at", "TimestampNTZType()"), ("updated_at", "TimestampNTZType()"),
-    ],
-    "people": [
-        ("person_id", "LongType()"), ("object_id", "StringType()"), ("first_name", "StringType()"),
-        ("last_name", "StringType()"), ("birthplace", "StringType()"), ("affiliation_name", "StringType()"),
-    ],
-    "relationships": [
-        ("relationship_id", "LongType()"), ("person_object_id", "StringType()"),
-        ("relationship_object_id", "StringType()"), ("start_at", "DateType()"), ("end_at", "DateType()"),
-        ("is_past", "BooleanType()"), ("sequence", "IntegerType()"), ("title", "StringType()"),
-        ("created_at", "TimestampNTZType()"), ("updated_at", "TimestampNTZType()"),
-    ],
-    "funding_rounds": [
-        ("funding_round_id", "LongType()"), ("object_id", "StringType()"), ("funded_at", "DateType()"),
-        ("funding_round_type", "StringType()"), ("funding_round_code", "StringType()"),
-        ("raised_amount_usd", "DoubleType()"), ("raised_amount", "DoubleType()"),
-        ("raised_currency_code", "StringType()"), ("pre_money_valuation_usd", "DoubleType()"),
-        ("post_money_valuation_usd", "DoubleType()"), ("participants", "IntegerType()"),
-        ("source_url", "StringType()"), ("source_description", "StringType()"),
-        ("created_at", "TimestampNTZType()"), ("updated_at", "TimestampNTZType()"),
-    ],
-    "investments": [
-        ("investment_id", "LongType()"), ("funding_round_id", "LongType()"), ("funded_object_id", "StringType()"),
-        ("investor_object_id", "StringType()"), ("created_at", "TimestampNTZType()"),
-        ("updated_at", "TimestampNTZType()"),
-    ],
-    "acquisitions": [
-        ("acquisition_id", "LongType()"), ("acquiring_object_id", "StringType()"),
-        ("acquired_object_id", "StringType()"), ("term_code", "StringType()"), ("price_amount", "DoubleType()"),
-        ("price_currency_code", "StringType()"), ("acquired_at", "DateType()"), ("source_url", "StringType()"),
-        ("source_description", "StringType()"), ("created_at", "TimestampNTZType()"),
-        ("updated_at", "TimestampNTZType()"),
-    ],
-}
-
-
 def _distinct_with_null_sql(c: str) -> str:
     return f'count(DISTINCT "{c}") + max(CASE WHEN "{c}" IS NULL THEN 1 ELSE 0 END)'
 

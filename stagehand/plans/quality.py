@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from stagehand.functions import text as X
 from stagehand.functions.metrics import FLOATING, INTEGRAL, col, row_count
 from stagehand.operators import quality as Q
+from stagehand.plans.columns import SOURCE_COLUMNS
 from stagehand.plans.feed import CURRENT_MILESTONES_CTE, current_milestones
 from stagehand.session import read_table
 
@@ -421,3 +422,31 @@ MILESTONES_QUALITY_REPORT_SQL = (
     " FROM (SELECT count(*) AS total_rows, count(*) FILTER (WHERE milestone_code IS NOT NULL AND milestone_code NOT IN"
     " ('PRODUCT_LAUNCH', 'FUNDING', 'ACQUISITION')) AS violations FROM current_milestones)"
 )
+
+_WS = "chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' '"
+
+TEXT_HYGIENE_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name,"
+    f" count(*) FILTER (WHERE {c} = '') AS empty,"
+    f" count(*) FILTER (WHERE {c} <> '' AND trim({c}, {_WS}) = '') AS blank,"
+    f" count(*) FILTER (WHERE {c} <> '' AND trim({c}, {_WS}) <> '' AND (contains({_WS}, left({c}, 1))"
+    f" OR contains({_WS}, right({c}, 1)))) AS padded,"
+    f" count(*) FILTER (WHERE lower(trim({c}, {_WS})) = 'null') AS null_text,"
+    f" count(*) FILTER (WHERE strlen({c}) <> length({c})) AS non_ascii,"
+    f" CAST(max(length({c})) AS INTEGER) AS max_length FROM {t}"
+    for t in ["organizations", "people", "relationships", "funding_rounds", "acquisitions"]
+    for c, ty in SOURCE_COLUMNS[t]
+    if ty == "StringType()"
+)
+
+NUMERIC_SANITY_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count({c}) AS non_null,"
+    f" count(*) FILTER (WHERE isnan(CAST({c} AS DOUBLE))) AS nan_count,"
+    f" count(*) FILTER (WHERE {c} = 0) AS zero_count, count(*) FILTER (WHERE {c} < 0) AS negative_count,"
+    f" min(CAST({c} AS DOUBLE)) FILTER (WHERE NOT isnan(CAST({c} AS DOUBLE))) AS min_value,"
+    f" max(CAST({c} AS DOUBLE)) FILTER (WHERE NOT isnan(CAST({c} AS DOUBLE))) AS max_value,"
+    f" avg(CAST({c} AS DOUBLE)) FILTER (WHERE NOT isnan(CAST({c} AS DOUBLE))) AS mean FROM {t}"
+    for t in ["funding_rounds", "acquisitions"]
+    for c, ty in SOURCE_COLUMNS[t]
+    if ty in ("DoubleType()", "IntegerType()", "LongType()") and not c.endswith("_id")
+)
