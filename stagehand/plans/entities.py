@@ -80,3 +80,14 @@ def acquisition_ultimate_parent(spark: SparkSession, tables_dir: str) -> DataFra
         "depth",
         "in_cycle",
     )
+
+
+# Reference SQL (DuckDB dialect) for tests.
+_WS = "chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' '"
+
+LINK_PEOPLE_AFFILIATIONS_SQL = f"""
+WITH p AS (SELECT DISTINCT person_id, lower(trim(nfc_normalize(affiliation_name), {_WS})) AS k FROM people),
+o AS (SELECT org_id, lower(trim(nfc_normalize(name), {_WS})) AS k FROM organizations),
+l AS (SELECT DISTINCT p.person_id, o.org_id FROM p JOIN o ON p.k = o.k WHERE p.k <> '')
+SELECT person_id, org_id, count(*) OVER (PARTITION BY person_id) AS candidates FROM l
+"""

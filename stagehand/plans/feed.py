@@ -50,11 +50,17 @@ def current_milestones(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_milestones_from_records(read_table(spark, tables_dir, "milestone_feed"))
 
 
-def unparseable_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The quarantine of the revision merge: records it had to leave out."""
-    feed = read_table(spark, tables_dir, "milestone_feed")
-    _, bad = split_parsed(parse_feed(feed))
-    return bad.select("request_id", "seq").join(feed, ["request_id", "seq"])
+def unparseable(feed: DataFrame) -> DataFrame:
+    """Whole feed rows whose record is not a JSON object with an integer
+    milestone_id; the revision merge leaves them out."""
+    milestone_id = typed_value(parse_record_map(F.col("record"))["milestone_id"], T.LongType())
+    return feed.where(milestone_id.isNull())
+
+
+def feed_record_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarantine of the revision merge: captured rows it had to leave out,
+    unchanged, for review."""
+    return unparseable(read_table(spark, tables_dir, "milestone_feed"))
 
 
 def merge_milestone_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -400,3 +406,8 @@ SELECT t.field, t.json_type, count(*) AS records, count(DISTINCT (r.window_start
 FROM t JOIN p USING (field) CROSS JOIN n LEFT JOIN feed_requests r ON r.request_id = t.request_id
 GROUP BY t.field, t.json_type
 """
+
+FEED_RECORD_QUARANTINE_SQL = (
+    "SELECT request_id, seq, record FROM milestone_feed WHERE NOT json_valid(record) OR json_type(record) <> 'OBJECT'"
+    " OR coalesce(json_type(record, '$.milestone_id') NOT IN ('UBIGINT', 'BIGINT'), true)"
+)

@@ -11,6 +11,7 @@ from stagehand.functions.metrics import col
 from stagehand.operators import profile as P
 from stagehand.plans.feed import current_milestones
 from stagehand.plans.columns import SOURCE_COLUMNS
+from stagehand.plans.feed import CURRENT_MILESTONES_CTE, FEED_DATE_SQL
 from stagehand.plans.quality import SOURCE_TABLES
 from stagehand.session import read_table
 
@@ -217,3 +218,14 @@ KEY_SKEW_REPORT_SQL = "SELECT *, top_count / non_null AS top_share FROM (" + " U
   (SELECT max(n) FROM (SELECT count(*) AS n FROM {k.split('.')[0]} WHERE {k.split('.')[1]} IS NOT NULL GROUP BY {k.split('.')[1]})) AS top_count"""
     for k in JOIN_KEYS
 ) + ")"
+
+IS_EMPTY_CHECKS_SQL = (
+    CURRENT_MILESTONES_CTE
+    + " UNION ALL ".join(
+        f"SELECT '{t}' AS input_name, NOT EXISTS (SELECT 1 FROM {t}) AS is_empty"
+        for t in ["organizations", "people", "relationships", "funding_rounds", "investments", "acquisitions", "milestone_feed"]
+    )
+    + " UNION ALL SELECT 'milestones_1990', NOT EXISTS (SELECT 1 FROM current_milestones WHERE "
+    + FEED_DATE_SQL.format(s="milestone_at")
+    + " BETWEEN DATE '1990-01-01' AND DATE '1990-12-31')"
+)

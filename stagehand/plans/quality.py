@@ -450,3 +450,52 @@ NUMERIC_SANITY_REPORT_SQL = " UNION ALL ".join(
     for c, ty in SOURCE_COLUMNS[t]
     if ty in ("DoubleType()", "IntegerType()", "LongType()") and not c.endswith("_id")
 )
+
+
+def _long_form_sql(dataset: str, source: str, columns: list[str]) -> str:
+    """Every (row, column) of a dataset as text, NULLs kept, keyed by row."""
+    casts = ", ".join(f'CAST("{c}" AS VARCHAR) AS "{c}"' for c in columns)
+    names = ", ".join(f'"{c}"' for c in columns)
+    return (
+        f"SELECT '{dataset}' AS dataset, _key, column_name, value FROM"
+        f" (SELECT CAST({columns[0]} AS VARCHAR) AS _key, {casts} FROM {source}) AS s"
+        f" UNPIVOT INCLUDE NULLS (value FOR column_name IN ({names}))"
+    )
+
+
+_MILESTONE_COLUMNS = [
+    "milestone_id", "object_id", "milestone_at", "milestone_code", "description", "source_url",
+    "valuation_usd", "created_at", "updated_at",
+]
+
+_DATASETS_LONG_SQL = " UNION ALL ".join(
+    [_long_form_sql(t, t, [c for c, _ in SOURCE_COLUMNS[t]]) for t in SOURCE_COLUMNS]
+    + [_long_form_sql("milestones", "current_milestones", _MILESTONE_COLUMNS)]
+)
+
+_DATASET_ROWS_SQL = " UNION ALL ".join(
+    [f"SELECT '{t}' AS dataset, count(*) AS total_rows FROM {t}" for t in SOURCE_COLUMNS]
+    + ["SELECT 'milestones', count(*) FROM current_milestones"]
+)
+
+RULE_SET_REPORT_SQL = (
+    CURRENT_MILESTONES_CTE
+    + ", long AS (" + _DATASETS_LONG_SQL + "), sizes AS (" + _DATASET_ROWS_SQL + "),"
+    " v AS (SELECT r.rule_id, count(l.dataset) FILTER (WHERE (r.dimension = 'completeness' AND l.value IS NULL)"
+    " OR (r.dimension = 'consistency' AND l.value IS NOT NULL AND NOT list_contains(r.allowed_values, l.value))) AS violations"
+    " FROM quality_rules r LEFT JOIN long l ON l.dataset = r.dataset AND l.column_name = r.column_name GROUP BY r.rule_id)"
+    " SELECT r.rule_id, r.dataset, r.dimension, r.column_name, s.total_rows, v.violations,"
+    " 100.0 * v.violations / NULLIF(s.total_rows, 0) AS violation_pct,"
+    " CAST(CASE WHEN r.dimension = 'completeness' THEN r.max_null_percentage ELSE 0 END AS DOUBLE) AS limit_pct,"
+    " CASE WHEN r.dimension = 'completeness' THEN v.violations * 100 <= r.max_null_percentage * s.total_rows"
+    " ELSE v.violations = 0 END AS passed"
+    " FROM quality_rules r JOIN v USING (rule_id) JOIN sizes s ON s.dataset = r.dataset"
+)
+
+QUARANTINE_RULE_VIOLATIONS_SQL = (
+    CURRENT_MILESTONES_CTE
+    + ", long AS (" + _DATASETS_LONG_SQL + ")"
+    " SELECT r.rule_id, r.dataset, r.column_name, l._key AS record_key, l.value FROM quality_rules r"
+    " JOIN long l ON l.dataset = r.dataset AND l.column_name = r.column_name"
+    " WHERE r.dimension = 'consistency' AND l.value IS NOT NULL AND NOT list_contains(r.allowed_values, l.value)"
+)

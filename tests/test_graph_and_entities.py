@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from stagehand.operators.graph import follow_parents, hub_components
 
 
@@ -61,3 +63,69 @@ def test_long_chain_and_cycles(spark):
     }
     assert got == brute_walk(parents)
     assert got["n0"] == ("n40", 40, False) and got["d"] == (None, None, True)
+
+
+def _table(tables_dir, name):
+    import pyarrow.parquet as pq
+
+    return pq.read_table(f"{tables_dir}/{name}.parquet").to_pylist()
+
+
+def _name_key(v):
+    import unicodedata
+
+    if v is None:
+        return None
+    k = unicodedata.normalize("NFC", v).strip("\t\n\x0b\x0c\r ").lower()
+    return k or None
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_duplicate_clusters_on_tables(spark, data_root, which):
+    from stagehand.plans.entities import organization_duplicate_clusters
+
+    tables = f"{data_root}/{which}"
+    orgs = _table(tables, "organizations")
+    memberships = [(o["org_id"], "n" + _name_key(o["name"])) for o in orgs if _name_key(o["name"])]
+    memberships += [(o["org_id"], "d" + o["domain"].lower()) for o in orgs if o["domain"] is not None]
+    memberships += [(o["org_id"], None) for o in orgs]
+    comp = brute_components(memberships)
+    sizes = {}
+    for c in comp.values():
+        sizes[c] = sizes.get(c, 0) + 1
+    expected = {m: (c, sizes[c]) for m, c in comp.items() if sizes[c] >= 2}
+    got = {r.org_id: (r.cluster_id, r.cluster_size) for r in organization_duplicate_clusters(spark, tables).collect()}
+    assert got == expected
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_syndicates_on_tables(spark, data_root, which):
+    from stagehand.plans.entities import investor_syndicate_components
+
+    tables = f"{data_root}/{which}"
+    memberships = [(i["investor_object_id"], i["funding_round_id"]) for i in _table(tables, "investments")]
+    comp = brute_components(memberships)
+    sizes = {}
+    for c in comp.values():
+        sizes[c] = sizes.get(c, 0) + 1
+    got = {r.investor_object_id: (r.component_id, r.component_size) for r in investor_syndicate_components(spark, tables).collect()}
+    assert got == {m: (c, sizes[c]) for m, c in comp.items()}
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_ultimate_parents_on_tables(spark, data_root, which):
+    import datetime as dt
+
+    from stagehand.plans.entities import acquisition_ultimate_parent
+
+    tables = f"{data_root}/{which}"
+    latest = {}
+    for a in _table(tables, "acquisitions"):
+        if a["acquired_object_id"] is None:
+            continue
+        key = (a["acquired_at"] or dt.date.min, a["acquisition_id"])
+        if a["acquired_object_id"] not in latest or key > latest[a["acquired_object_id"]][0]:
+            latest[a["acquired_object_id"]] = (key, a["acquiring_object_id"])
+    expected = brute_walk({k: v[1] for k, v in latest.items()})
+    got = {r.acquired_object_id: (r.ultimate_parent, r.depth, r.in_cycle) for r in acquisition_ultimate_parent(spark, tables).collect()}
+    assert got == expected

@@ -59,3 +59,13 @@ def test_empty_response_gives_typed_empty_table(spark):
     df = spark.createDataFrame([(1, i, r) for i, r in enumerate(split_json_array("[]"))], "request_id long, seq int, record string")
     out = records_to_table(df)
     assert out.count() == 0 and "milestone_id" in out.columns
+
+
+def test_quarantine_keeps_unusable_rows_whole(spark):
+    from stagehand.plans.feed import unparseable
+
+    # Made-up records for the test: truncated JSON, an array, a string id and a float id.
+    rows = [(1, 0, '{"milestone_id": 1}'), (1, 1, '{"milestone_id": 2'), (1, 2, "[1]"),
+            (1, 3, '{"milestone_id": "3"}'), (1, 4, '{"milestone_id": 4.5}'), (1, 5, '{"milestone_id": 6, "x": NaN}')]
+    df = spark.createDataFrame(rows, "request_id long, seq int, record string")
+    assert sorted(r.seq for r in unparseable(df).collect()) == [1, 2, 3, 4]
