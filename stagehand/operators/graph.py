@@ -13,23 +13,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stagehand.operators.joins import hot_keys, salted_join
 from stagehand.session import cut_lineage
 
 
-def hub_components(memberships: DataFrame, max_rounds: int = 200) -> DataFrame:
+def hub_components(memberships: DataFrame, max_rounds: int = 200, hot_share: float = 0.01) -> DataFrame:
     """Connected components of members linked through shared hubs.
 
     ``memberships`` has columns ``member`` and ``hub`` (one row per member and
     hub it belongs to; members without hubs may appear with a NULL hub).
     Members are comparable values; the component label is the smallest member.
-    Returns ``member, component`` for every member.
+    Returns ``member, component`` for every member. Members or hubs holding
+    at least ``hot_share`` of the edges are salted in the joins.
     """
     edges = memberships.where(F.col("hub").isNotNull()).select("member", "hub").distinct()
     edges = cut_lineage(edges)
     labels = cut_lineage(memberships.select("member").distinct().withColumn("label", F.col("member")))
+    hot_members = cut_lineage(hot_keys(edges, ["member"], hot_share))
+    hot_hubs = cut_lineage(hot_keys(edges, ["hub"], hot_share))
     for _ in range(max_rounds):
-        hub_min = edges.join(labels, "member").groupBy("hub").agg(F.min("label").alias("hub_label"))
-        proposed = edges.join(hub_min, "hub").groupBy("member").agg(F.min("hub_label").alias("proposed"))
+        member_labels = salted_join(edges, labels, ["member"], salt_by=F.col("hub"), hot=hot_members)
+        hub_min = member_labels.groupBy("hub").agg(F.min("label").alias("hub_label"))
+        hub_labels = salted_join(edges, hub_min, ["hub"], salt_by=F.col("member"), hot=hot_hubs)
+        proposed = hub_labels.groupBy("member").agg(F.min("hub_label").alias("proposed"))
         updated = (
             labels.join(proposed, "member", "left")
             .select(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stagehand.functions.text import match_key
 from stagehand.operators.graph import follow_parents, hub_components
+from stagehand.operators.joins import salted_join
 from stagehand.session import read_table
 
 
@@ -28,7 +29,7 @@ def link_people_affiliations(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("org_id", match_key(F.col("name")).alias("k"))
         .where(F.col("k").isNotNull())
     )
-    links = people.join(orgs, "k").select("person_id", "org_id").distinct()
+    links = salted_join(people, orgs, ["k"], salt_by=F.col("person_id")).select("person_id", "org_id").distinct()
     counts = links.groupBy("person_id").agg(F.count(F.lit(1)).alias("candidates"))
     return links.join(counts, "person_id").select("person_id", "org_id", "candidates")
 

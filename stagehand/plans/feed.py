@@ -234,15 +234,17 @@ def json_type_of(v) -> F.Column:
 
 def feed_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (top-level field, JSON type): records and request windows carrying it,
-    and how many records lack the field."""
+    and how many records lack the field. Pairs are counted per request before
+    the request log is joined, so a request with many records is one row."""
     feed = read_table(spark, tables_dir, "milestone_feed")
     req = read_table(spark, tables_dir, "feed_requests").select("request_id", "window_start", "window_end")
     pairs = feed.select("request_id", F.explode(parse_record_map(F.col("record"))).alias("field", "v")).select(
         "request_id", "field", json_type_of(F.col("v")).alias("json_type")
     )
-    with_window = pairs.join(req, "request_id", "left")
+    per_request = pairs.groupBy("request_id", "field", "json_type").agg(F.count(F.lit(1)).alias("n"))
+    with_window = per_request.join(req, "request_id", "left")
     per_type = with_window.groupBy("field", "json_type").agg(
-        F.count(F.lit(1)).alias("records"),
+        F.sum("n").cast("bigint").alias("records"),
         F.count_distinct("window_start", "window_end").alias("windows"),
     )
     total = feed.agg(F.count(F.lit(1)).alias("_total"))

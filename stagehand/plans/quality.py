@@ -173,14 +173,15 @@ def exact_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _orphans(name: str, child: DataFrame, key: str, parent_keys: DataFrame) -> DataFrame:
     """references, orphan rows and orphan values of one child column.
 
-    The child column is first reduced to (value, rows) so the anti-join sees
-    each value once, however hot.
+    The child column is first reduced to (value, rows) so the lookup join sees
+    each value once, however hot (an outer join keeps Catalyst from moving
+    the lookup below that reduction, as it would an anti-join).
     """
     refs = child.where(col(key).isNotNull() & (col(key).cast("string") != "")).groupBy(col(key).alias("v")).agg(
         row_count().alias("n")
     )
-    parents = parent_keys.where(F.col("v").isNotNull()).distinct()
-    orphan = refs.join(parents, "v", "left_anti")
+    parents = parent_keys.where(F.col("v").isNotNull()).distinct().withColumn("_found", F.lit(True))
+    orphan = refs.join(parents, "v", "left").where(F.col("_found").isNull())
     total = refs.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("references"))
     lost = orphan.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphan_rows"),
