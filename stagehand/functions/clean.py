@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stagehand.functions.metrics import FLOATING, col
 
@@ -37,12 +36,3 @@ def null_filter(df: DataFrame, column: str) -> DataFrame:
 def project_distinct(df: DataFrame, column: str) -> DataFrame:
     """Distinct values of one column, NULL kept as one value."""
     return df.select(col(column)).distinct()
-
-
-def is_empty_frame(df: DataFrame) -> Column:
-    """Aggregate that is true when ``df`` has no rows; reads at most one row."""
-    return F.count(F.lit(1)) == 0
-
-
-def typed_empty(spark, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

@@ -16,7 +16,6 @@ from pyspark.sql.functions import pandas_udf
 from stagehand.session import ship_package
 
 WHITESPACE = "\t\n\x0b\x0c\r "
-WHITESPACE_CLASS = r"[\t\n\x0B\f\r ]"
 
 
 @pandas_udf(T.StringType())

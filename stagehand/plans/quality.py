@@ -238,43 +238,41 @@ def temporal_order_violations(spark: SparkSession, tables_dir: str) -> DataFrame
     return _union_all(parts)
 
 
-def _hygiene_row(name: str, c: Column, i: int) -> list[Column]:
-    return [
-        F.count_if(X.is_empty(c)).alias(f"_e{i}"),
-        F.count_if(X.is_blank_text(c)).alias(f"_b{i}"),
-        F.count_if(X.is_padded(c)).alias(f"_p{i}"),
-        F.count_if(X.is_null_text(c)).alias(f"_n{i}"),
-        F.count_if(X.is_non_ascii(c)).alias(f"_a{i}"),
-        F.max(F.char_length(c)).alias(f"_l{i}"),
-    ]
+def text_hygiene(df: DataFrame, table: str) -> DataFrame:
+    """Hygiene counts for every string column of one table.
+
+    String values are unpivoted into (column, value) rows and grouped by
+    column, so six small aggregates run per column inside generated code
+    instead of one very wide aggregate per table.
+    """
+    names = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    if not names:
+        return df.sparkSession.createDataFrame(
+            [], "table_name string, column_name string, empty bigint, blank bigint, padded bigint,"
+            " null_text bigint, non_ascii bigint, max_length int"
+        )
+    pairs = F.array(*[F.struct(F.lit(n).alias("column_name"), col(n).alias("v")) for n in names])
+    v = F.col("v")
+    return (
+        df.select(F.inline(pairs))
+        .groupBy("column_name")
+        .agg(
+            F.count_if(X.is_empty(v)).alias("empty"),
+            F.count_if(X.is_blank_text(v)).alias("blank"),
+            F.count_if(X.is_padded(v)).alias("padded"),
+            F.count_if(X.is_null_text(v)).alias("null_text"),
+            F.count_if(X.is_non_ascii(v)).alias("non_ascii"),
+            F.max(F.char_length(v)).cast("int").alias("max_length"),
+        )
+        .select(F.lit(table).alias("table_name"), "*")
+    )
 
 
 def text_hygiene_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per string column: empty, blank, padded, NULL-as-text and non-ASCII
-    counts and the longest value (one aggregate per table)."""
-    parts = []
-    for table in ["organizations", "people", "relationships", "funding_rounds", "acquisitions"]:
-        df = read_table(spark, tables_dir, table)
-        fields = [f for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-        aggs = []
-        for i, f in enumerate(fields):
-            aggs += _hygiene_row(f.name, col(f.name), i)
-        wide = df.agg(*aggs)
-        rows = [
-            F.struct(
-                F.lit(table).alias("table_name"),
-                F.lit(f.name).alias("column_name"),
-                F.col(f"_e{i}").alias("empty"),
-                F.col(f"_b{i}").alias("blank"),
-                F.col(f"_p{i}").alias("padded"),
-                F.col(f"_n{i}").alias("null_text"),
-                F.col(f"_a{i}").alias("non_ascii"),
-                F.col(f"_l{i}").cast("int").alias("max_length"),
-            )
-            for i, f in enumerate(fields)
-        ]
-        parts.append(wide.select(F.inline(F.array(*rows))))
-    return _union_all(parts)
+    counts and the longest value."""
+    tables = ["organizations", "people", "relationships", "funding_rounds", "acquisitions"]
+    return _union_all([text_hygiene(read_table(spark, tables_dir, t), t) for t in tables])
 
 
 def numeric_sanity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
