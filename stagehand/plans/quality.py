@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from stagehand.functions import text as X
 from stagehand.functions.metrics import FLOATING, INTEGRAL, col, row_count
 from stagehand.operators import quality as Q
+from stagehand.operators.duplicates import duplicate_summary
 from stagehand.plans.columns import SOURCE_COLUMNS
 from stagehand.plans.feed import CURRENT_MILESTONES_CTE, current_milestones
 from stagehand.session import read_table
@@ -146,27 +147,15 @@ def key_uniqueness_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source table: rows, distinct whole rows and repeats.
 
-    Whole rows are grouped directly (NULL matches NULL; Spark normalises NaN
-    and -0.0 in grouping keys), with partial aggregation before the shuffle.
+    NULL matches NULL, NaN matches NaN and 0.0 matches -0.0. Rows are
+    pre-grouped by a hash so only possible duplicates are shuffled whole.
     """
-    parts = []
-    for name in SOURCE_TABLES:
-        df = read_table(spark, tables_dir, name)
-        groups = df.groupBy(*[col(c) for c in df.columns]).agg(row_count().alias("n"))
-        parts.append(
-            groups.agg(
-                F.lit(name).alias("table_name"),
-                F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
-                row_count().alias("distinct_rows"),
-                F.count_if(F.col("n") > 1).alias("duplicated_groups"),
-            ).select(
-                "table_name",
-                "rows",
-                "distinct_rows",
-                (F.col("rows") - F.col("distinct_rows")).alias("duplicate_rows"),
-                "duplicated_groups",
-            )
+    parts = [
+        duplicate_summary(read_table(spark, tables_dir, name)).select(
+            F.lit(name).alias("table_name"), "rows", "distinct_rows", "duplicate_rows", "duplicated_groups"
         )
+        for name in SOURCE_TABLES
+    ]
     return _union_all(parts)
 
 

@@ -88,3 +88,13 @@ def test_null_counts_keep_nan_apart(spark):
     got = {r.column_name: (r.null_count, r.nan_count) for r in P.null_counts(df).collect()}
     assert got == {"d": (1, 1), "s": (1, None)}
     assert not math.isnan(0.0)
+
+
+def test_duplicate_summary_matches_brute_force(spark):
+    from stagehand.operators.duplicates import duplicate_summary
+
+    rows = [(1, "a", 0.0), (1, "a", -0.0), (1, "a", NAN), (1, "a", NAN), (None, "a", None), (None, "a", None),
+            (2, None, 1.0), (2, "b", 1.0), (3, "c", 2.0), (3, "c", 2.0), (3, "c", 2.0)]
+    df = spark.createDataFrame(rows, "k int, s string, x double")
+    got = duplicate_summary(df).collect()[0]
+    assert tuple(got) == (11, 6, 5, 4)
