@@ -65,7 +65,8 @@ class StagingArea:
         n = max([int(v[1:]) for v in existing if v[1:].isdigit()] or [0]) + 1
         return f"{self.table_dir(name)}/v{n:08d}"
 
-    def _check_not_reading_target(self, df: DataFrame, name: str) -> None:
+    def check_source(self, df: DataFrame, name: str) -> None:
+        """Refuse a load whose input files lie in its own target table."""
         target = self.table_dir(name)
         try:
             files = df.inputFiles()
@@ -85,7 +86,7 @@ class StagingArea:
         version into a new one.
         """
         if not from_itself:
-            self._check_not_reading_target(df, name)
+            self.check_source(df, name)
         if version is None:
             path = self._next_version(name)
             mode = "errorifexists"

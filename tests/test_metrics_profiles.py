@@ -98,3 +98,15 @@ def test_duplicate_summary_matches_brute_force(spark):
     df = spark.createDataFrame(rows, "k int, s string, x double")
     got = duplicate_summary(df).collect()[0]
     assert tuple(got) == (11, 6, 5, 4)
+
+
+def test_profiles_do_not_depend_on_partitioning(spark):
+    df = spark.range(0, 3000).select(
+        (F.col("id") % 13).alias("a"),
+        F.when(F.col("id") % 5 == 0, None).otherwise((F.col("id") % 101).cast("string")).alias("b"),
+        F.when(F.col("id") % 7 == 0, F.lit(float("nan"))).otherwise(F.col("id") / 3).alias("c"),
+    )
+    base = sorted(map(tuple, P.column_profile(df).collect()))
+    for n in (1, 3, 17):
+        assert sorted(map(tuple, P.column_profile(df.repartition(n)).collect())) == base
+        assert sorted(map(tuple, P.blank_counts(df.repartition(n)).collect())) == sorted(map(tuple, P.blank_counts(df).collect()))
