@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stagehand.functions.clean import nan_to_null, null_filter, project_distinct
@@ -110,3 +112,11 @@ def test_profiles_do_not_depend_on_partitioning(spark):
     for n in (1, 3, 17):
         assert sorted(map(tuple, P.column_profile(df.repartition(n)).collect())) == base
         assert sorted(map(tuple, P.blank_counts(df.repartition(n)).collect())) == sorted(map(tuple, P.blank_counts(df).collect()))
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.one_of(st.none(), st.sampled_from(["", " ", "0", "a", "NULL"])), st.one_of(st.none(), st.floats(allow_nan=True, allow_infinity=True))), min_size=0, max_size=30))
+def test_blank_count_is_at_least_null_count(spark, rows):
+    df = spark.createDataFrame(rows, "s string, d double")
+    for r in P.blank_counts(df).collect():
+        assert r.blank_count >= r.null_count
