@@ -92,3 +92,24 @@ o AS (SELECT org_id, lower(trim(nfc_normalize(name), {_WS})) AS k FROM organizat
 l AS (SELECT DISTINCT p.person_id, o.org_id FROM p JOIN o ON p.k = o.k WHERE p.k <> '')
 SELECT person_id, org_id, count(*) OVER (PARTITION BY person_id) AS candidates FROM l
 """
+
+ACQUISITION_ULTIMATE_PARENT_SQL = """
+WITH RECURSIVE parent AS (
+  SELECT acquired_object_id AS node,
+    arg_max(acquiring_object_id, (coalesce(acquired_at, DATE '0001-01-01'), acquisition_id)) AS parent
+  FROM acquisitions WHERE acquired_object_id IS NOT NULL GROUP BY acquired_object_id
+),
+walk(node, cur, depth, path) AS (
+  SELECT node, parent, 1, [node] FROM parent
+  UNION ALL
+  SELECT w.node, p.parent, w.depth + 1, list_append(w.path, w.cur)
+  FROM walk w JOIN parent p ON p.node = w.cur
+  WHERE NOT list_contains(w.path, w.cur)
+),
+last AS (SELECT node, arg_max(cur, depth) AS cur, max(depth) AS depth FROM walk GROUP BY node)
+SELECT l.node AS acquired_object_id,
+  CASE WHEN p.node IS NULL THEN l.cur END AS ultimate_parent,
+  CAST(CASE WHEN p.node IS NULL THEN l.depth END AS INTEGER) AS depth,
+  p.node IS NOT NULL AS in_cycle
+FROM last l LEFT JOIN parent p ON p.node = l.cur
+"""
