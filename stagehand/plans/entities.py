@@ -113,3 +113,32 @@ SELECT l.node AS acquired_object_id,
   p.node IS NOT NULL AS in_cycle
 FROM last l LEFT JOIN parent p ON p.node = l.cur
 """
+
+
+def _components_sql(memberships: str) -> str:
+    """Min-label propagation through hubs; ``memberships`` yields (member, hub)."""
+    return f"""
+WITH RECURSIVE m AS ({memberships}),
+members AS (SELECT DISTINCT member FROM m),
+e AS (SELECT DISTINCT member, hub FROM m WHERE hub IS NOT NULL),
+lbl(member, label) USING KEY (member) AS (
+  SELECT member, member FROM members
+  UNION
+  SELECT e.member, min(h.hub_label)
+  FROM e JOIN (SELECT e.hub, min(l.label) AS hub_label FROM recurring.lbl l JOIN e ON e.member = l.member GROUP BY e.hub) h
+    ON h.hub = e.hub
+  JOIN recurring.lbl cur ON cur.member = e.member
+  GROUP BY e.member, cur.label HAVING min(h.hub_label) < cur.label
+),
+sized AS (SELECT member, label, count(*) OVER (PARTITION BY label) AS size FROM lbl)
+"""
+
+
+INVESTOR_SYNDICATE_COMPONENTS_SQL = _components_sql(
+    "SELECT investor_object_id AS member, CAST(funding_round_id AS VARCHAR) AS hub FROM investments"
+) + "SELECT member AS investor_object_id, label AS component_id, size AS component_size FROM sized"
+
+ORGANIZATION_DUPLICATE_CLUSTERS_SQL = _components_sql(
+    f"SELECT org_id AS member, 'n:' || NULLIF(lower(trim(nfc_normalize(name), {_WS})), '') AS hub FROM organizations"
+    " UNION ALL SELECT org_id, 'd:' || lower(domain) FROM organizations"
+) + "SELECT member AS org_id, label AS cluster_id, size AS cluster_size FROM sized WHERE size >= 2"
