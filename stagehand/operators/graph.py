@@ -52,7 +52,7 @@ def hub_components(memberships: DataFrame, max_rounds: int = 200, hot_share: flo
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
-def follow_parents(parents: DataFrame, max_rounds: int = 64) -> DataFrame:
+def follow_parents(parents: DataFrame, max_rounds: int = 64, hot_share: float = 0.01) -> DataFrame:
     """Walk a functional graph (each node has at most one parent) to its root.
 
     ``parents`` has one row per node with a parent: ``node, parent``. Pointer
@@ -62,6 +62,8 @@ def follow_parents(parents: DataFrame, max_rounds: int = 64) -> DataFrame:
     any finite chain still open would have an ancestor resolved that round.
 
     Returns ``node, root, depth, in_cycle`` (root and depth NULL in a cycle).
+    An ancestor shared by at least ``hot_share`` of the open nodes (one
+    acquirer of very many companies) is salted in each round's join.
     """
     p = cut_lineage(parents.select("node", "parent"))
     nodes = p.select(F.col("node").alias("parent"), F.lit(True).alias("_has_parent"))
@@ -84,7 +86,8 @@ def follow_parents(parents: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.col("depth").alias("next_depth"),
             F.col("done").alias("next_done"),
         )
-        advanced = open_.join(step, "anc", "left").select(
+        hot = hot_keys(open_, ["anc"], hot_share)
+        advanced = salted_join(open_, step, ["anc"], "left", salt_by=F.col("node"), hot=hot).select(
             "node",
             F.col("next_anc").alias("anc"),
             (F.col("depth") + F.col("next_depth")).alias("depth"),

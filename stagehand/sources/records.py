@@ -120,5 +120,5 @@ def feed_fields_schema(df: DataFrame, record_col: str = "record") -> T.StructTyp
     ddl = re.sub(r"DECIMAL\(\d+,\s*\d+\)", "DOUBLE", text)
     ddl = ddl.replace("OBJECT<", "STRUCT<").replace("VOID", "STRING")
     ddl = re.sub(r"\b(TINYINT|SMALLINT|INT)\b", "BIGINT", ddl)
-    parsed = T._parse_datatype_string(ddl)
+    parsed = T.DataType.fromDDL(ddl)
     return T.StructType(sorted(parsed.fields, key=lambda f: f.name))
