@@ -67,7 +67,8 @@ def acquisitions_by_acquirer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per acquirer: acquisitions, distinct targets, disclosed USD total and
     active period."""
     acq = read_table(spark, tables_dir, "acquisitions")
-    priced = (F.col("price_currency_code") == "USD") & (F.col("price_amount") > 0)
+    price = F.col("price_amount")
+    priced = (F.col("price_currency_code") == "USD") & (price > 0) & ~F.isnan(price)
     return acq.groupBy("acquiring_object_id").agg(
         F.count(F.lit(1)).alias("acquisitions"),
         F.count_distinct("acquired_object_id").alias("targets"),
@@ -149,8 +150,8 @@ FROM funding_rounds GROUP BY 1, 2
 
 ACQUISITIONS_BY_ACQUIRER_SQL = """
 SELECT acquiring_object_id, count(*) AS acquisitions, count(DISTINCT acquired_object_id) AS targets,
-  count(*) FILTER (WHERE price_currency_code = 'USD' AND price_amount > 0) AS priced,
-  sum(price_amount) FILTER (WHERE price_currency_code = 'USD' AND price_amount > 0) AS total_price_usd,
+  count(*) FILTER (WHERE price_currency_code = 'USD' AND price_amount > 0 AND NOT isnan(price_amount)) AS priced,
+  sum(price_amount) FILTER (WHERE price_currency_code = 'USD' AND price_amount > 0 AND NOT isnan(price_amount)) AS total_price_usd,
   min(acquired_at) AS first_at, max(acquired_at) AS last_at
 FROM acquisitions GROUP BY acquiring_object_id
 """
