@@ -77,7 +77,7 @@ def milestones_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame
     return Q.evaluate_rules(milestones_rules(), rule_datasets(spark, tables_dir)).select(*REPORT_COLUMNS)
 
 
-def quarantine_rule_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rule_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per broken allowed-values rule and offending record."""
     rules = [r for r in declared_rules(spark, tables_dir) if r.dimension == Q.CONSISTENCY]
     datasets = rule_datasets(spark, tables_dir)

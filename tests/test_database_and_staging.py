@@ -127,3 +127,17 @@ def test_incremental_load_merges_and_repeats_harmlessly(spark, scratch):
         incremental_load(area, "t", inc, "id", "updated_at")
     assert sorted((r.id, r.v) for r in area.read("t").collect()) == [(1, "a"), (2, "b2"), (3, "c")]
     assert high_water_mark(area, "t").startswith("2012-01-01")
+
+
+def test_quarantine_writes_whole_offenders_and_stages_the_rest(spark, sf001, scratch):
+    from stagehand.plans.staging import quarantine_rule_violations
+    from stagehand.session import read_table
+
+    violations = quarantine_rule_violations(spark, sf001, scratch)
+    area = StagingArea(spark, scratch)
+    rounds = read_table(spark, sf001, "funding_rounds")
+    bad = area.read("funding_rounds_quarantine")
+    assert bad.columns == rounds.columns
+    assert bad.count() + area.read("funding_rounds").count() == rounds.count()
+    flagged = {r.record_key for r in violations.where("dataset = 'funding_rounds'").collect()}
+    assert {str(r.funding_round_id) for r in bad.collect()} == flagged
