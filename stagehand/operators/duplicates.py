@@ -46,3 +46,10 @@ def duplicate_summary(df: DataFrame) -> DataFrame:
         (F.col("rows") - F.col("single") - F.col("multi_distinct")).alias("duplicate_rows"),
         "duplicated_groups",
     )
+
+
+def table_checksum(df: DataFrame) -> DataFrame:
+    """One row: ``rows, checksum`` where the checksum is the sum of row hashes,
+    so it ignores row order but counts every repeat."""
+    h = F.xxhash64(*_normalised(df)).cast("decimal(38,0)")
+    return df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(h), F.lit(0)).cast("decimal(38,0)").alias("checksum"))

@@ -141,3 +141,22 @@ def test_quarantine_writes_whole_offenders_and_stages_the_rest(spark, sf001, scr
     assert bad.count() + area.read("funding_rounds").count() == rounds.count()
     flagged = {r.record_key for r in violations.where("dataset = 'funding_rounds'").collect()}
     assert {str(r.funding_round_id) for r in bad.collect()} == flagged
+
+
+def test_checksums_ignore_order_but_see_changes(spark):
+    from stagehand.operators.duplicates import table_checksum
+
+    df = spark.createDataFrame([(1, "a", 0.0), (2, None, float("nan")), (2, None, float("nan"))], "k int, s string, x double")
+    same = spark.createDataFrame([(2, None, float("nan")), (1, "a", -0.0), (2, None, float("nan"))], "k int, s string, x double")
+    fewer = spark.createDataFrame([(1, "a", 0.0), (2, None, float("nan"))], "k int, s string, x double")
+    changed = spark.createDataFrame([(1, "b", 0.0), (2, None, float("nan")), (2, None, float("nan"))], "k int, s string, x double")
+    sums = [table_checksum(d).first().checksum for d in (df, same, fewer, changed)]
+    assert sums[0] == sums[1] and sums[0] != sums[2] and sums[0] != sums[3]
+
+
+def test_staging_reconciliation_matches_every_table(spark, sf001, scratch):
+    from stagehand.plans.staging import staging_reconciliation
+
+    rows = staging_reconciliation(spark, sf001, scratch).collect()
+    assert sorted(r.table_name for r in rows) == ["acquisitions", "funding_rounds", "investments", "organizations"]
+    assert all(r.rows_match and r.checksum_match for r in rows)
