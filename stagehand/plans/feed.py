@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from stagehand.functions.clean import nan_to_null
 from stagehand.functions.dates import date_format_class, feed_date, in_date_range
@@ -73,6 +74,51 @@ def json_records_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_feed(read_table(spark, tables_dir, "milestone_feed"))
 
 
+def milestone_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct revision of each milestone with its validity interval.
+
+    Copies of the same record text (boundary days, refetched windows) are one
+    revision, with ``captures`` counting them. Revisions are ordered as the
+    merge orders them (updated_at text, then the latest capture), so exactly
+    one per milestone is current and ``valid_to`` is the next revision's
+    ``updated_at`` (NULL for the current one).
+    """
+    feed = read_table(spark, tables_dir, "milestone_feed")
+    parsed = feed.select("request_id", "seq", "record").join(parse_feed(feed), ["request_id", "seq"])
+    good, _ = split_parsed(parsed)
+    revisions = good.groupBy("milestone_id", "record").agg(
+        F.min(F.struct("request_id", "seq")).alias("first"),
+        F.max(F.struct("request_id", "seq")).alias("last"),
+        F.count(F.lit(1)).alias("captures"),
+        F.first("updated_at").alias("updated_at"),
+        F.first("milestone_at").alias("milestone_at"),
+        F.first("milestone_code").alias("milestone_code"),
+        F.first("object_id").alias("object_id"),
+        F.first("valuation_usd").alias("valuation_usd"),
+    )
+    w = Window.partitionBy("milestone_id").orderBy(
+        F.col("updated_at").asc_nulls_first(), F.col("last.request_id"), F.col("last.seq")
+    )
+    ranked = revisions.select(
+        "*", F.row_number().over(w).alias("revision"), F.lead("updated_at").over(w).alias("valid_to"),
+        F.count(F.lit(1)).over(Window.partitionBy("milestone_id")).alias("_n"),
+    )
+    return ranked.select(
+        "milestone_id",
+        "revision",
+        "updated_at",
+        "valid_to",
+        (F.col("revision") == F.col("_n")).alias("is_current"),
+        "milestone_at",
+        "milestone_code",
+        "object_id",
+        F.when(~F.isnan("valuation_usd"), F.col("valuation_usd")).alias("valuation_usd"),
+        F.col("first.request_id").alias("first_request_id"),
+        F.col("first.seq").alias("first_seq"),
+        "captures",
+    )
+
+
 def extract_milestones(current: DataFrame, start: str, end: str) -> DataFrame:
     """Current milestones whose date text names a day in [start, end]."""
     return current.where(in_date_range(F.col("milestone_at"), start, end))
@@ -413,3 +459,19 @@ FEED_RECORD_QUARANTINE_SQL = (
     "SELECT request_id, seq, record FROM milestone_feed WHERE NOT json_valid(record) OR json_type(record) <> 'OBJECT'"
     " OR coalesce(json_type(record, '$.milestone_id') NOT IN ('UBIGINT', 'BIGINT'), true)"
 )
+
+MILESTONE_REVISION_HISTORY_SQL = (
+    "WITH parsed AS (" + PARSED_RECORDS_SQL + "), rev AS ("
+    " SELECT p.milestone_id, f.record, min((p.request_id, p.seq)) AS first, max((p.request_id, p.seq)) AS last,"
+    " count(*) AS captures, any_value(p.updated_at) AS updated_at, any_value(p.milestone_at) AS milestone_at,"
+    " any_value(p.milestone_code) AS milestone_code, any_value(p.object_id) AS object_id,"
+    " any_value(p.valuation_usd) AS valuation_usd"
+    " FROM parsed p JOIN milestone_feed f ON f.request_id = p.request_id AND f.seq = p.seq"
+    " WHERE p.milestone_id IS NOT NULL GROUP BY p.milestone_id, f.record), ranked AS ("
+    " SELECT *, row_number() OVER w AS revision, lead(updated_at) OVER w AS valid_to,"
+    " count(*) OVER (PARTITION BY milestone_id) AS n FROM rev"
+    " WINDOW w AS (PARTITION BY milestone_id ORDER BY updated_at ASC NULLS FIRST, last[1], last[2]))"
+    " SELECT milestone_id, revision, updated_at, valid_to, revision = n AS is_current, milestone_at, milestone_code,"
+    " object_id, CASE WHEN isnan(valuation_usd) THEN NULL ELSE valuation_usd END AS valuation_usd,"
+    " first[1] AS first_request_id, first[2] AS first_seq, captures FROM ranked"
+)

@@ -69,3 +69,13 @@ def test_quarantine_keeps_unusable_rows_whole(spark):
             (1, 3, '{"milestone_id": "3"}'), (1, 4, '{"milestone_id": 4.5}'), (1, 5, '{"milestone_id": 6, "x": NaN}')]
     df = spark.createDataFrame(rows, "request_id long, seq int, record string")
     assert sorted(r.seq for r in unparseable(df).collect()) == [1, 2, 3, 4]
+
+
+def test_current_revision_in_history_equals_merge(spark, odd):
+    from stagehand.plans.feed import merge_milestone_revisions, milestone_revision_history
+
+    cols = ["milestone_id", "updated_at", "milestone_at", "milestone_code", "object_id", "valuation_usd"]
+    history = milestone_revision_history(spark, odd)
+    current = history.where("is_current").select(*cols)
+    assert sorted(map(str, current.collect())) == sorted(map(str, merge_milestone_revisions(spark, odd).select(*cols).collect()))
+    assert history.where("valid_to IS NULL AND NOT is_current").count() == 0
