@@ -265,6 +265,39 @@ def late_milestone_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def milestone_rules_by_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two milestones rules over the records each request window brought.
+
+    Per (window_start, window_end): records, NULL object ids against the 1%
+    limit, and codes outside PRODUCT_LAUNCH, FUNDING, ACQUISITION, to show
+    which fetches carried missing ids or nonconforming codes. Records are
+    counted per request first, then joined to the request log.
+    """
+    codes = ["PRODUCT_LAUNCH", "FUNDING", "ACQUISITION"]
+    good, _ = split_parsed(parse_feed(read_table(spark, tables_dir, "milestone_feed")))
+    code = F.col("milestone_code")
+    per_request = good.groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("object_id").isNull()).alias("null_ids"),
+        F.count_if(code.isNotNull() & ~code.isin(*codes)).alias("bad_codes"),
+    )
+    req = read_table(spark, tables_dir, "feed_requests").select("request_id", "window_start", "window_end")
+    per_window = per_request.join(req, "request_id").groupBy("window_start", "window_end").agg(
+        F.sum("records").cast("bigint").alias("records"),
+        F.sum("null_ids").cast("bigint").alias("null_ids"),
+        F.sum("bad_codes").cast("bigint").alias("bad_codes"),
+    )
+    return per_window.select(
+        "window_start",
+        "window_end",
+        "records",
+        "null_ids",
+        (F.col("null_ids") * 100 <= F.col("records")).alias("ids_passed"),
+        "bad_codes",
+        (F.col("bad_codes") == 0).alias("codes_passed"),
+    )
+
+
 def json_type_of(v) -> F.Column:
     """JSON type name of a variant value: string, number, boolean, null, object, array."""
     k = F.schema_of_variant(v)
@@ -475,3 +508,13 @@ MILESTONE_REVISION_HISTORY_SQL = (
     " object_id, CASE WHEN isnan(valuation_usd) THEN NULL ELSE valuation_usd END AS valuation_usd,"
     " first[1] AS first_request_id, first[2] AS first_seq, captures FROM ranked"
 )
+
+MILESTONE_RULES_BY_WINDOW_SQL = (
+    "WITH parsed AS (" + PARSED_RECORDS_SQL + ") SELECT r.window_start, r.window_end, count(*) AS records,"
+    " count(*) FILTER (WHERE p.object_id IS NULL) AS null_ids,"
+    " count(*) FILTER (WHERE p.object_id IS NULL) * 100 <= count(*) AS ids_passed,"
+    " count(*) FILTER (WHERE p.milestone_code IS NOT NULL AND p.milestone_code NOT IN ('PRODUCT_LAUNCH', 'FUNDING', 'ACQUISITION')) AS bad_codes,"
+    " count(*) FILTER (WHERE p.milestone_code IS NOT NULL AND p.milestone_code NOT IN ('PRODUCT_LAUNCH', 'FUNDING', 'ACQUISITION')) = 0 AS codes_passed"
+    " FROM parsed p JOIN feed_requests r ON r.request_id = p.request_id WHERE p.milestone_id IS NOT NULL"
+    " GROUP BY r.window_start, r.window_end"
+)
