@@ -159,48 +159,71 @@ def exact_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _union_all(parts)
 
 
-def _orphans(name: str, child: DataFrame, key: str, parent_keys: DataFrame) -> DataFrame:
-    """references, orphan rows and orphan values of one child column.
-
-    The child column is first reduced to (value, rows) so the lookup join sees
-    each value once, however hot (an outer join keeps Catalyst from moving
-    the lookup below that reduction, as it would an anti-join).
-    """
-    refs = child.where(col(key).isNotNull() & (col(key).cast("string") != "")).groupBy(col(key).alias("v")).agg(
-        row_count().alias("n")
-    )
-    parents = parent_keys.where(F.col("v").isNotNull()).distinct().withColumn("_found", F.lit(True))
-    orphan = refs.join(parents, "v", "left").where(F.col("_found").isNull())
-    total = refs.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("references"))
-    lost = orphan.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphan_rows"),
-        row_count().alias("orphan_values"),
-    )
-    return total.join(lost, F.lit(True)).select(F.lit(name).alias("reference"), "references", "orphan_rows", "orphan_values")
+#: References between source tables: (name, child table, child column, parent key set).
+REFERENCES = [
+    ("funding_rounds.object_id", "funding_rounds", "object_id", "organizations"),
+    ("investments.funded_object_id", "investments", "funded_object_id", "organizations"),
+    ("acquisitions.acquiring_object_id", "acquisitions", "acquiring_object_id", "organizations"),
+    ("acquisitions.acquired_object_id", "acquisitions", "acquired_object_id", "organizations"),
+    ("relationships.relationship_object_id", "relationships", "relationship_object_id", "organizations"),
+    ("relationships.person_object_id", "relationships", "person_object_id", "people"),
+    ("investments.funding_round_id", "investments", "funding_round_id", "funding_rounds"),
+    ("investments.investor_object_id", "investments", "investor_object_id", "organizations_or_people"),
+    ("milestones.object_id", "milestones", "object_id", "organizations_or_people"),
+]
 
 
 def referential_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per reference between source tables: references and orphans."""
-
-    def r(name: str) -> DataFrame:
-        return read_table(spark, tables_dir, name)
+    """Per reference between source tables: references and orphans.
 
-    orgs = r("organizations").select(F.col("object_id").alias("v"))
-    people = r("people").select(F.col("object_id").alias("v"))
-    rounds = r("funding_rounds").select(F.col("funding_round_id").alias("v"))
-    anyone = orgs.unionByName(people)
-    checks = [
-        ("funding_rounds.object_id", r("funding_rounds"), "object_id", orgs),
-        ("investments.funded_object_id", r("investments"), "funded_object_id", orgs),
-        ("acquisitions.acquiring_object_id", r("acquisitions"), "acquiring_object_id", orgs),
-        ("acquisitions.acquired_object_id", r("acquisitions"), "acquired_object_id", orgs),
-        ("relationships.relationship_object_id", r("relationships"), "relationship_object_id", orgs),
-        ("relationships.person_object_id", r("relationships"), "person_object_id", people),
-        ("investments.funding_round_id", r("investments"), "funding_round_id", rounds),
-        ("investments.investor_object_id", r("investments"), "investor_object_id", anyone),
-        ("milestones.object_id", current_milestones(spark, tables_dir), "object_id", anyone),
-    ]
-    return _union_all([_orphans(*c) for c in checks])
+    All references are stacked into one (reference, parent set, value) column
+    set with one scan per child table, counted per value (so a hot value is
+    one row), looked up in one stacked table of parent keys, and summed per
+    reference: three shuffles however many references there are.
+    """
+    children = {
+        t: (current_milestones(spark, tables_dir) if t == "milestones" else read_table(spark, tables_dir, t))
+        for t in {c for _, c, _, _ in REFERENCES}
+    }
+    stacked = None
+    for table, df in children.items():
+        refs = [(name, column, parent) for name, t, column, parent in REFERENCES if t == table]
+        pairs = F.array(
+            *[
+                F.struct(F.lit(n).alias("reference"), F.lit(p).alias("parent_set"), col(c).cast("string").alias("v"))
+                for n, c, p in refs
+            ]
+        )
+        part = df.select(F.inline(pairs))
+        stacked = part if stacked is None else stacked.unionByName(part)
+    counts = (
+        stacked.where(F.col("v").isNotNull() & (F.col("v") != ""))
+        .groupBy("reference", "parent_set", "v")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    orgs = read_table(spark, tables_dir, "organizations").select(F.col("object_id").alias("v"))
+    people = read_table(spark, tables_dir, "people").select(F.col("object_id").alias("v"))
+    rounds = read_table(spark, tables_dir, "funding_rounds").select(F.col("funding_round_id").cast("string").alias("v"))
+    parents = (
+        orgs.select(F.explode(F.array(F.lit("organizations"), F.lit("organizations_or_people"))).alias("parent_set"), "v")
+        .unionByName(people.select(F.explode(F.array(F.lit("people"), F.lit("organizations_or_people"))).alias("parent_set"), "v"))
+        .unionByName(rounds.select(F.lit("funding_rounds").alias("parent_set"), "v"))
+        .where(F.col("v").isNotNull())
+        .distinct()
+        .withColumn("_found", F.lit(True))
+    )
+    per_value = counts.join(parents, ["parent_set", "v"], "left")
+    lost = F.col("_found").isNull()
+    sums = per_value.groupBy("reference").agg(
+        F.sum("n").cast("bigint").alias("references"),
+        F.coalesce(F.sum(F.when(lost, F.col("n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
+        F.count_if(lost).alias("orphan_values"),
+    )
+    names = spark.createDataFrame([(n,) for n, _, _, _ in REFERENCES], "reference string")
+    return names.join(sums, "reference", "left").select(
+        "reference",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ["references", "orphan_rows", "orphan_values"]],
+    )
 
 
 def temporal_order_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
