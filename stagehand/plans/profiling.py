@@ -124,33 +124,36 @@ def key_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per join key column: non-NULL values, distinct values and the most
     frequent value with its share.
 
-    Each column is counted per value (partial aggregation first), then the
-    per-value counts are reduced to one row with ``max_by``; no value list is
+    The key columns of each table are stacked into (key_column, value) rows in
+    one scan, counted per value (partial aggregation first, so a hot value is
+    one row per task), and the per-value counts reduced per column with
+    ``min_by`` over (-count, value): two shuffles in all, and no value list is
     ever gathered in one place.
     """
-    parts = []
-    for qualified in JOIN_KEYS:
-        table, column = qualified.split(".")
-        df = read_table(spark, tables_dir, table)
-        counts = df.where(col(column).isNotNull()).groupBy(col(column).cast("string").alias("v")).agg(
-            F.count(F.lit(1)).alias("n")
+    stacked = None
+    for table in sorted({k.split(".")[0] for k in JOIN_KEYS}):
+        cols = [k.split(".")[1] for k in JOIN_KEYS if k.split(".")[0] == table]
+        pairs = F.array(
+            *[F.struct(F.lit(f"{table}.{c}").alias("key_column"), col(c).cast("string").alias("v")) for c in cols]
         )
-        parts.append(
-            counts.agg(
-                F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("non_null"),
-                F.count(F.lit(1)).alias("distinct_values"),
-                F.min_by("v", F.struct((-F.col("n")).alias("n"), F.col("v").alias("v"))).alias("top_value"),
-                F.max("n").alias("top_count"),
-            ).select(
-                F.lit(qualified).alias("key_column"),
-                "non_null",
-                "distinct_values",
-                "top_value",
-                "top_count",
-                F.try_divide(F.col("top_count").cast("double"), F.col("non_null").cast("double")).alias("top_share"),
-            )
-        )
-    return _union_all(parts)
+        part = read_table(spark, tables_dir, table).select(F.inline(pairs))
+        stacked = part if stacked is None else stacked.unionByName(part)
+    counts = stacked.where(F.col("v").isNotNull()).groupBy("key_column", "v").agg(F.count(F.lit(1)).alias("n"))
+    per_column = counts.groupBy("key_column").agg(
+        F.sum("n").cast("bigint").alias("non_null"),
+        F.count(F.lit(1)).alias("distinct_values"),
+        F.min_by("v", F.struct((-F.col("n")).alias("n"), F.col("v").alias("v"))).alias("top_value"),
+        F.max("n").alias("top_count"),
+    )
+    names = spark.createDataFrame([(k,) for k in JOIN_KEYS], "key_column string")
+    return names.join(per_column, "key_column", "left").select(
+        "key_column",
+        F.coalesce("non_null", F.lit(0)).cast("bigint").alias("non_null"),
+        F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
+        "top_value",
+        "top_count",
+        F.try_divide(F.col("top_count").cast("double"), F.col("non_null").cast("double")).alias("top_share"),
+    )
 
 
 # Reference SQL (DuckDB dialect) for tests, over the tables' declared columns.

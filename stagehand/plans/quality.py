@@ -116,32 +116,38 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
 
 
 def key_uniqueness_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per table, its first column: NULL keys, distinct keys, duplicated keys."""
+    """Per table, its first column: NULL keys, distinct keys, duplicated keys.
+
+    Keys of all tables are stacked as (table, key text) in one scan per
+    table, counted per key and summed per table: two shuffles in all.
+    """
     tables = SOURCE_TABLES + ["feed_requests"]
-    parts = []
+    stacked = None
+    key_of = {}
     for name in tables:
         df = read_table(spark, tables_dir, name)
-        key = df.columns[0]
-        per_key = df.groupBy(col(key).alias("k")).agg(row_count().alias("n"))
-        parts.append(
-            per_key.agg(
-                F.lit(name).alias("table_name"),
-                F.lit(key).alias("key_column"),
-                F.sum("n").cast("bigint").alias("rows"),
-                F.count("k").alias("distinct_keys"),
-                F.count_if(F.col("k").isNotNull() & (F.col("n") > 1)).alias("duplicated_keys"),
-                F.coalesce(F.sum(F.when(F.col("k").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_keys"),
-            ).select(
-                "table_name",
-                "key_column",
-                F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-                "distinct_keys",
-                "duplicated_keys",
-                (F.coalesce("rows", F.lit(0)) - F.col("null_keys") - F.col("distinct_keys")).cast("bigint").alias("excess_rows"),
-                "null_keys",
-            )
-        )
-    return _union_all(parts)
+        key_of[name] = df.columns[0]
+        part = df.select(F.lit(name).alias("table_name"), col(df.columns[0]).cast("string").alias("k"))
+        stacked = part if stacked is None else stacked.unionByName(part)
+    per_key = stacked.groupBy("table_name", "k").agg(row_count().alias("n"))
+    per_table = per_key.groupBy("table_name").agg(
+        F.sum("n").cast("bigint").alias("rows"),
+        F.count("k").alias("distinct_keys"),
+        F.count_if(F.col("k").isNotNull() & (F.col("n") > 1)).alias("duplicated_keys"),
+        F.coalesce(F.sum(F.when(F.col("k").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_keys"),
+    )
+    names = spark.createDataFrame(list(key_of.items()), "table_name string, key_column string")
+    return names.join(per_table, "table_name", "left").select(
+        "table_name",
+        "key_column",
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce("distinct_keys", F.lit(0)).cast("bigint").alias("distinct_keys"),
+        F.coalesce("duplicated_keys", F.lit(0)).cast("bigint").alias("duplicated_keys"),
+        (F.coalesce("rows", F.lit(0)) - F.coalesce("null_keys", F.lit(0)) - F.coalesce("distinct_keys", F.lit(0)))
+        .cast("bigint")
+        .alias("excess_rows"),
+        F.coalesce("null_keys", F.lit(0)).cast("bigint").alias("null_keys"),
+    )
 
 
 def exact_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
