@@ -233,7 +233,8 @@ def referential_integrity_check(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def temporal_order_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows whose dates contradict each other, per table and check."""
+    """Rows whose dates contradict each other, per table and check; all checks
+    of a table are counted in one aggregate (one scan per table)."""
     checks = [
         ("organizations", "closed_before_founded", "closed_at", "founded_at"),
         ("relationships", "ended_before_started", "end_at", "start_at"),
@@ -242,17 +243,23 @@ def temporal_order_violations(spark: SparkSession, tables_dir: str) -> DataFrame
         for t in ["organizations", "relationships", "funding_rounds", "investments", "acquisitions"]
     ]
     parts = []
-    for table, check, later, earlier in checks:
-        df = read_table(spark, tables_dir, table)
-        both = F.col(later).isNotNull() & F.col(earlier).isNotNull()
-        parts.append(
-            df.agg(
+    for table in dict.fromkeys(t for t, _, _, _ in checks):
+        mine = [(c, a, b) for t, c, a, b in checks if t == table]
+        aggs = []
+        for i, (_, later, earlier) in enumerate(mine):
+            both = F.col(later).isNotNull() & F.col(earlier).isNotNull()
+            aggs += [F.count_if(both).alias(f"_r{i}"), F.count_if(both & (F.col(later) < F.col(earlier))).alias(f"_v{i}")]
+        wide = read_table(spark, tables_dir, table).agg(*aggs)
+        rows = [
+            F.struct(
                 F.lit(table).alias("table_name"),
                 F.lit(check).alias("check_name"),
-                F.count_if(both).alias("rows_checked"),
-                F.count_if(both & (F.col(later) < F.col(earlier))).alias("violations"),
+                F.col(f"_r{i}").alias("rows_checked"),
+                F.col(f"_v{i}").alias("violations"),
             )
-        )
+            for i, (check, _, _) in enumerate(mine)
+        ]
+        parts.append(wide.select(F.inline(F.array(*rows))))
     return _union_all(parts)
 
 
