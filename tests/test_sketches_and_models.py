@@ -83,3 +83,17 @@ def test_anomaly_flags_outliers_and_sentinels(spark):
     assert got[1000] == "unusually_high" and got[1001] == "zero_amount" and got[1002] == "nan_amount"
     assert got[1003] is None and got[1004] is None
     assert sum(r is not None for k, r in got.items() if k < 1000) == 0
+
+
+def test_approx_profile_of_organizations_within_bounds(spark, data_root):
+    from stagehand.plans import profiling
+
+    tables = os.path.join(data_root, "sf0.1")
+    exact = {r.column_name: r for r in profiling.column_profile_organizations(spark, tables).collect()}
+    for r in profiling.approx_column_profile_organizations(spark, tables).collect():
+        e = exact[r.column_name]
+        assert (r.data_type, r.rows, r.missing_values) == (e.data_type, e.rows, e.missing_values)
+        if e.unique_values < 100:
+            assert r.unique_values == e.unique_values
+        else:
+            assert abs(r.unique_values - e.unique_values) <= 0.05 * e.unique_values
