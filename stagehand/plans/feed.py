@@ -214,7 +214,9 @@ def feed_request_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_window_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per successful request: records, milestones, and records dated outside
-    the window or not dated at all."""
+    the window or not dated at all. Records are counted per (request, date)
+    before meeting the request log, so a request with very many records is
+    a few rows in that join."""
     req = read_table(spark, tables_dir, "feed_requests").where(F.col("status") == 200)
     dated = _record_dates(read_table(spark, tables_dir, "milestone_feed"))
     per_request = dated.groupBy("request_id").agg(
@@ -223,17 +225,16 @@ def feed_window_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
         F.count_if(F.col("milestone_date").isNull()).alias("undated"),
     )
     w = req.select("request_id", "window_start", "window_end")
+    per_date = dated.where(F.col("milestone_date").isNotNull()).groupBy("request_id", "milestone_date").agg(
+        F.count(F.lit(1)).alias("n")
+    )
     outside = (
-        dated.join(w, "request_id")
+        per_date.join(w, "request_id")
         .where(
-            F.col("milestone_date").isNotNull()
-            & (
-                (F.col("milestone_date") < F.to_date("window_start"))
-                | (F.col("milestone_date") > F.to_date("window_end"))
-            )
+            (F.col("milestone_date") < F.to_date("window_start")) | (F.col("milestone_date") > F.to_date("window_end"))
         )
         .groupBy("request_id")
-        .agg(F.count(F.lit(1)).alias("outside"))
+        .agg(F.sum("n").cast("bigint").alias("outside"))
     )
     return (
         w.join(per_request, "request_id", "left")
