@@ -160,3 +160,16 @@ def test_staging_reconciliation_matches_every_table(spark, sf001, scratch):
     rows = staging_reconciliation(spark, sf001, scratch).collect()
     assert sorted(r.table_name for r in rows) == ["acquisitions", "funding_rounds", "investments", "organizations"]
     assert all(r.rows_match and r.checksum_match for r in rows)
+
+
+def test_jdbc_identifiers_are_quoted_and_credentials_stay_in_options():
+    from stagehand.sources.database import JdbcDatabase, partition_predicates, quote_table
+
+    assert quote_table('public.Funding "Rounds"') == '"public"."Funding ""Rounds"""'
+    # Made-up connection settings for the test.
+    db = JdbcDatabase("jdbc:postgresql://db:5432/src", {"user": "u", "password": "secret"})
+    opts = db._options()
+    assert opts["url"] == "jdbc:postgresql://db:5432/src" and opts["password"] == "secret"
+    preds = partition_predicates("Round Id", 1, 100, 4)
+    assert preds[0] == '"Round Id" < 26 OR "Round Id" IS NULL' and preds[-1] == '"Round Id" >= 76'
+    assert partition_predicates("k", None, None, 4) == ["1=1"]
