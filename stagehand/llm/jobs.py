@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagehand.llm import bpe
+from stagehand.llm import bpe, decontamination, quality_rules
 from stagehand.session import read_table, ship_package
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -35,3 +35,27 @@ def encode_decode_documents(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of each document are benchmark passages, and of which items."""
+    ship_package(spark)
+    found = decontamination.find_hits(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"), ["doc_id"])
+    items = F.array_sort(F.array_distinct(F.col("hits")["item"]))
+    n_words, n_hit = F.col("n_words").cast("long"), decontamination.hit_words(F.col("hits"))
+    return found.select(
+        "row.doc_id",
+        n_words.alias("n_words"),
+        n_hit.alias("n_hit"),
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        decontamination.is_contaminated(n_words, n_hit).alias("contaminated"),
+    )
+
+
+def judge_quality_by_rules(spark: SparkSession, tables: str) -> DataFrame:
+    """Word, symbol and repetition counts of each document and whether the quality rules keep it."""
+    judged = quality_rules.judge(read_table(spark, tables, "documents"), ["doc_id"])
+    return judged.select(
+        "row.doc_id", "words.n_words", "words.word_chars", "n_symbols", "lines.n_dup_lines", "words.n_repeat_words", "base_failed", "kept"
+    )
