@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagehand.llm import bpe, decontamination, quality_rules
+from stagehand.llm import bpe, decontamination, line_dedup, quality_rules
 from stagehand.session import read_table, ship_package
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -24,6 +24,12 @@ def read_vocabulary(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def remove_boilerplate_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document without the lines that recur on several sources, and how many lines went."""
+    clean = line_dedup.without_boilerplate(read_table(spark, tables, "documents"))
+    return clean.select("row.doc_id", F.size("removed").cast("long").alias("n_removed"), "text")
+
+
 def encode_decode_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as counts and SHA-256 digests."""
     ship_package(spark)
