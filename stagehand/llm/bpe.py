@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from stagehand.llm.text import SLICE_BYTES
 
 #: Distinct pieces a worker keeps the ids of; bounds its memory, not the result.
-KEPT_PIECES = 700_000
+KEPT_PIECES = 300_000
 #: Words merged together; bounds the memory of the pair index.
 WORDS_AT_ONCE = 50_000
 
@@ -69,9 +69,6 @@ class PairIndexEncoder:
         self._pairs, self._ranks = self._pairs[order], self._ranks[order]
         self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._special_pattern = re.compile("(" + "|".join(map(re.escape, self._special)) + ")") if self._special else None
-        self.tokens = [""] * (max(chain(vocab.values(), self._special.values())) + 1)
-        for token, i in chain(vocab.items(), self._special.items()):
-            self.tokens[i] = token
         self._split = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         # Characters whose lower case, normal form and class are the same in every Unicode version.
         self._plain = re.compile("[^\t-\r\x20-\x7e\x85\xa0-ɏ]")
@@ -164,9 +161,15 @@ class PairIndexEncoder:
                 kept[p] = b"".join([ids[w if isinstance(w, bytes) else w.encode()] for w in next(parts)])
         return [b"".join(map(kept.__getitem__, p)) for p in pieces]
 
-    def decode(self, ids: list[int]) -> str:
-        """The tokens as written in the vocabulary, joined by blanks; special tokens stay."""
-        return " ".join(map(self.tokens.__getitem__, ids))
+
+def tokens_by_id(vocabulary: str) -> list[str]:
+    """The tokens as written in the vocabulary, special tokens included, by their ids."""
+    spec = json.loads(vocabulary)
+    ids = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
+    tokens = [""] * (max(ids.values()) + 1)
+    for token, i in ids.items():
+        tokens[i] = token
+    return tokens
 
 
 _encoders: dict[int, PairIndexEncoder] = {}
@@ -215,18 +218,18 @@ def encode(docs: DataFrame, vocabulary: str, keep: list[str], text: str = "text"
 
 
 def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
-    """``encoded`` with ``decoded string``, the text its ``ids`` stand for."""
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+    """``encoded`` with ``decoded string``, the tokens its ``ids`` stand for, joined by blanks."""
+    shared = encoded.sparkSession.sparkContext.broadcast(tokens_by_id(vocabulary))
     at, names = encoded.columns.index("ids"), encoded.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared.value)
+        token = shared.value.__getitem__
         for whole in batches:
             sizes = np.array([x or 0 for x in pa.compute.list_value_length(whole.column(at)).to_pylist()])
             for batch in row_slices(whole, sizes, SLICE_BYTES // 4):
                 lists = batch.column(at)
                 flat, cuts = lists.flatten().to_numpy().tolist(), np.concatenate(([0], np.cumsum(pa.compute.list_value_length(lists).fill_null(0).to_numpy())))
-                texts = [encoder.decode(flat[i:j]) for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
+                texts = [" ".join(map(token, flat[i:j])) for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*names, "decoded"])
 
     return encoded.mapInArrow(run, T.StructType([*encoded.schema, T.StructField("decoded", T.StringType())]))
