@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagehand.llm import bpe, decontamination, line_dedup, quality_rules
+from stagehand.llm import bpe, decontamination, line_dedup, personal_data, quality_rules
 from stagehand.session import read_table, ship_package
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -65,3 +65,17 @@ def judge_quality_by_rules(spark: SparkSession, tables: str) -> DataFrame:
     return judged.select(
         "row.doc_id", "words.n_words", "words.word_chars", "n_symbols", "lines.n_dup_lines", "words.n_repeat_words", "base_failed", "kept"
     )
+
+
+def locate_personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Personal data in each document: counts by kind and all spans as ``kind:start:end``."""
+    found = personal_data.find_personal_data(read_table(spark, tables, "documents"), ["doc_id"])
+    kinds = [kind.name for kind in personal_data.KINDS]
+    listed = lambda names: F.array_join(F.flatten(F.array(*(F.transform(k, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])) for k in names))), ",")
+    common = ["email", "ip", "card", "phone"]
+    return found.select(
+        "row.doc_id",
+        *(F.size(k).cast("long").alias(f"n_{k}") for k in common),
+        F.sha2(listed(common), 256).alias("base_sha256"),
+        listed(kinds).alias("spans"),
+    )
