@@ -21,11 +21,12 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from stagehand.llm.text import SLICE_BYTES
+from stagehand.llm.text import SLICE_BYTES, row_slices
 
 #: Distinct pieces a worker keeps the ids of; bounds its memory, not the result.
 KEPT_PIECES = 300_000
@@ -183,16 +184,6 @@ def _encoder(vocabulary: str) -> PairIndexEncoder:
     return _encoders[key]
 
 
-def row_slices(batch: pa.RecordBatch, weight: np.ndarray, most: int) -> Iterator[pa.RecordBatch]:
-    """Runs of a batch's rows whose weights add up to about ``most`` (one row at least)."""
-    at = np.concatenate(([0], np.cumsum(weight)))
-    lo = 0
-    while lo < len(weight):
-        hi = max(lo + 1, int(np.searchsorted(at, at[lo] + most, side="right")) - 1)
-        yield batch.slice(lo, hi - lo)
-        lo = hi
-
-
 def encode(docs: DataFrame, vocabulary: str, keep: list[str], text: str = "text") -> DataFrame:
     """The columns ``keep`` and ``ids array<int>``, the token ids of the whole text.
 
@@ -205,7 +196,7 @@ def encode(docs: DataFrame, vocabulary: str, keep: list[str], text: str = "text"
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
         for whole in batches:
-            sizes = np.array([x or 0 for x in pa.compute.binary_length(whole.column(len(keep))).to_pylist()])
+            sizes = np.array([x or 0 for x in pc.binary_length(whole.column(len(keep))).to_pylist()])
             for batch in row_slices(whole, sizes, SLICE_BYTES):
                 ids = encoder.encode([t or "" for t in batch.column(len(keep)).to_pylist()])
                 cuts = np.concatenate(([0], np.cumsum([len(x) // 4 for x in ids]))).astype(np.int32)
@@ -225,10 +216,10 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = shared.value.__getitem__
         for whole in batches:
-            sizes = np.array([x or 0 for x in pa.compute.list_value_length(whole.column(at)).to_pylist()])
+            sizes = np.array([x or 0 for x in pc.list_value_length(whole.column(at)).to_pylist()])
             for batch in row_slices(whole, sizes, SLICE_BYTES // 4):
                 lists = batch.column(at)
-                flat, cuts = lists.flatten().to_numpy().tolist(), np.concatenate(([0], np.cumsum(pa.compute.list_value_length(lists).fill_null(0).to_numpy())))
+                flat, cuts = lists.flatten().to_numpy().tolist(), np.concatenate(([0], np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())))
                 texts = [" ".join(map(token, flat[i:j])) for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*names, "decoded"])
 

@@ -12,10 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagehand.llm import bpe, decontamination, line_dedup, personal_data, quality_rules
-from stagehand.session import read_table, ship_package
+from stagehand.llm import bpe, decontamination, line_dedup, personal_data, quality_rules, token_files
+from stagehand.session import new_work_dir, read_table, ship_package
 
 WORD_VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 
 
 def read_vocabulary(name: str, folder: str | None = None) -> str:
@@ -79,3 +80,13 @@ def locate_personal_data(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(listed(common), 256).alias("base_sha256"),
         listed(kinds).alias("spans"),
     )
+
+
+def token_file_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all documents as token files, each ended by id 0, and describe what the files hold."""
+    ship_package(spark)
+    folder = new_work_dir(spark, "tokens")
+    token_files.write_tokens(read_table(spark, tables, "documents"), read_vocabulary(BYTE_VOCABULARY), folder, end=0)
+    return token_files.read_tokens(spark, folder).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
