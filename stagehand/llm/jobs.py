@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagehand.llm import bpe, decontamination, line_dedup, personal_data, quality_rules, token_files
+from stagehand.llm import bpe, decontamination, line_dedup, personal_data, quality_rules, similarity_join, token_files
 from stagehand.session import new_work_dir, read_table, ship_package
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -90,3 +90,10 @@ def token_file_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     return token_files.read_tokens(spark, folder).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+
+
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """For each document the size of its n-gram set and the group of near duplicates it belongs to."""
+    ship_package(spark)
+    joined = similarity_join.link_documents(read_table(spark, tables, "documents"), ["doc_id"])
+    return joined.select("row.doc_id", F.col("n").cast("long").alias("n_shingles"), F.col("component").alias("component_id"))
