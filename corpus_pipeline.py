@@ -13,6 +13,10 @@ from stagehand.llm import stages
 from stagehand.session import new_work_dir, read_table
 
 STAGES = [
+    ("quality_rules", stages.apply_quality_rules),
+    ("line_dedup", stages.remove_boilerplate),
+    ("near_duplicates", stages.keep_one_of_near_duplicates),
+    ("decontamination", stages.remove_benchmark_documents),
     ("bpe_encoding", stages.encode),
 ]
 
