@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagehand.llm import bpe, decontamination, line_dedup, personal_data, quality_rules, similarity_join, token_files
+from stagehand.llm import bpe, decontamination, language_id, line_dedup, personal_data, quality_rules, similarity_join, token_files
 from stagehand.session import new_work_dir, read_table, ship_package
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -25,6 +25,11 @@ def read_vocabulary(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def held_out() -> Column:
+    """The fifth of the documents that no model learns from: crc32 of the id as text is divisible by 5."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
+
+
 def remove_boilerplate_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Every document without the lines that recur on several sources, and how many lines went."""
     clean = line_dedup.without_boilerplate(read_table(spark, tables, "documents"))
@@ -97,3 +102,11 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     ship_package(spark)
     joined = similarity_join.link_documents(read_table(spark, tables, "documents"), ["doc_id"])
     return joined.select("row.doc_id", F.col("n").cast("long").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
+def identify_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The predicted language of every document, learned from the documents that are not held out."""
+    ship_package(spark)
+    docs = read_table(spark, tables, "documents").select("doc_id", "text", "lang", held_out().alias("held_out"))
+    model = language_id.fit(docs.where("not held_out"))
+    return language_id.predict(docs, model, ["doc_id", "held_out"]).select("row.doc_id", "row.held_out", F.col("lang").alias("lang_pred"), "score")

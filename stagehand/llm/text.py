@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Text bytes handled at once; bounds a task's memory whatever the batch size.
 SLICE_BYTES = 4 << 20
@@ -153,3 +154,11 @@ def row_slices(batch: pa.RecordBatch, weight: np.ndarray, most: int) -> Iterator
         hi = max(lo + 1, int(np.searchsorted(at, at[lo] + most, side="right")) - 1)
         yield batch.slice(lo, hi - lo)
         lo = hi
+
+
+def text_lists(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Runs of rows with their texts as Python strings, about ``SLICE_BYTES`` at a time; NULL becomes empty."""
+    for whole in batches:
+        sizes = pc.binary_length(whole.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
+        for batch in row_slices(whole, sizes, SLICE_BYTES):
+            yield batch, [t or "" for t in batch.column(column).to_pylist()]
