@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagehand.llm import bpe, decontamination, language_id, line_dedup, personal_data, quality_rules, similarity_join, token_files
+from stagehand.llm import bpe, decontamination, language_id, line_dedup, personal_data, quality_model, quality_rules, similarity_join, token_files
 from stagehand.session import new_work_dir, read_table, ship_package
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -110,3 +110,12 @@ def identify_languages(spark: SparkSession, tables: str) -> DataFrame:
     docs = read_table(spark, tables, "documents").select("doc_id", "text", "lang", held_out().alias("held_out"))
     model = language_id.fit(docs.where("not held_out"))
     return language_id.predict(docs, model, ["doc_id", "held_out"]).select("row.doc_id", "row.held_out", F.col("lang").alias("lang_pred"), "score")
+
+
+def score_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """The quality score of every document, learned from labelled documents that are not held out."""
+    ship_package(spark)
+    docs = read_table(spark, tables, "documents").select("doc_id", "text", held_out().alias("held_out"))
+    labels = read_table(spark, tables, "labels").where(~held_out()).select("doc_id", F.col("quality").alias("label"))
+    scored = quality_model.score(docs, quality_model.fit(docs, labels), ["doc_id", "held_out"])
+    return scored.select("row.doc_id", "row.held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
