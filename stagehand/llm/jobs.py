@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagehand.llm import bpe, decontamination, language_id, line_dedup, personal_data, quality_model, quality_rules, similarity_join, token_files
+from stagehand.llm import bpe, decontamination, language_id, line_dedup, personal_data, quality_model, quality_rules, similarity_join, token_files, warc
 from stagehand.session import new_work_dir, read_table, ship_package
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -119,3 +119,24 @@ def score_quality(spark: SparkSession, tables: str) -> DataFrame:
     labels = read_table(spark, tables, "labels").where(~held_out()).select("doc_id", F.col("quality").alias("label"))
     scored = quality_model.score(docs, quality_model.fit(docs, labels), ["doc_id", "held_out"])
     return scored.select("row.doc_id", "row.held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def archive_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all pages as web archives, read the archives back and describe each page's record."""
+    ship_package(spark)
+    folder = new_work_dir(spark, "pages")
+    pages = read_table(spark, tables, "pages")
+    warc.write_archives(pages, folder)
+    records = warc.read_archives(spark, folder)
+    named = lambda name: F.regexp_extract(warc.header(F.col("head"), name), "<urn:page:([^>]*)>", 1)
+    text, kind = F.col("block").cast("string"), warc.header(F.col("head"), "WARC-Type")
+    http = F.substring_index(text, "\r\n\r\n", 1)
+    page = F.nullif(named("WARC-Record-ID"), F.lit("")).cast(pages.schema["page_id"].dataType)
+    payload = F.substring(F.col("block"), F.octet_length(http) + 5, F.octet_length("block"))
+    return records.select(page.alias("page_id"), kind.alias("record_type"), http.alias("http"), payload.alias("payload"), "head").select(
+        "page_id",
+        F.when(F.col("record_type") == "revisit", warc.header(F.col("http"), "Content-Length").cast("long")).otherwise(F.octet_length("payload").cast("long")).alias("payload_bytes"),
+        F.when(F.col("record_type") == "revisit", F.substring_index(warc.header(F.col("head"), "WARC-Payload-Digest"), ":", -1)).otherwise(warc.payload_digest(F.col("payload"))).alias("payload_digest"),
+        "record_type",
+        F.nullif(named("WARC-Refers-To"), F.lit("")).cast(pages.schema["page_id"].dataType).alias("refers_to"),
+    )
