@@ -2,8 +2,7 @@
 
 Links are never expanded into all pairs of a group. A group key (a shared
 name, domain or round) becomes a hub vertex with one edge to each member, so
-the edge list grows linearly with the data however large a group is. Labels
-then propagate by repeated min-aggregation until nothing changes; each round
+the edge list grows linearly with the data however large a group is. Each round
 is checkpointed to the shared checkpoint folder, so lineage stays short and a
 lost executor recomputes one round, not the whole history.
 """
@@ -13,46 +12,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stagehand.operators.components import connected_components
 from stagehand.operators.joins import hot_keys, salted_join
 from stagehand.session import cut_lineage
 
 
-def hub_components(memberships: DataFrame, max_rounds: int = 200, hot_share: float = 0.01) -> DataFrame:
+def hub_components(memberships: DataFrame) -> DataFrame:
     """Connected components of members linked through shared hubs.
 
     ``memberships`` has columns ``member`` and ``hub`` (one row per member and
     hub it belongs to; members without hubs may appear with a NULL hub).
     Members are comparable values; the component label is the smallest member.
-    Returns ``member, component`` for every member. Members or hubs holding
-    at least ``hot_share`` of the edges are salted in the joins.
+    Returns ``member, component`` for every member.
     """
-    edges = memberships.where(F.col("hub").isNotNull()).select("member", "hub").distinct()
-    edges = cut_lineage(edges)
-    labels = cut_lineage(memberships.select("member").distinct().withColumn("label", F.col("member")))
-    hot_members = cut_lineage(hot_keys(edges, ["member"], hot_share))
-    hot_hubs = cut_lineage(hot_keys(edges, ["hub"], hot_share))
-    for _ in range(max_rounds):
-        member_labels = salted_join(edges, labels, ["member"], salt_by=F.col("hub"), hot=hot_members)
-        hub_min = member_labels.groupBy("hub").agg(F.min("label").alias("hub_label"))
-        hub_labels = salted_join(edges, hub_min, ["hub"], salt_by=F.col("member"), hot=hot_hubs)
-        proposed = hub_labels.groupBy("member").agg(F.min("hub_label").alias("proposed"))
-        updated = (
-            labels.join(proposed, "member", "left")
-            .select(
-                "member",
-                F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label"),
-                (F.coalesce(F.col("proposed"), F.col("label")) < F.col("label")).alias("_changed"),
-            )
-        )
-        updated = cut_lineage(updated)
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    kind = memberships.schema["member"].dataType.simpleString()
+    member = F.struct(F.lit(0).alias("kind"), F.col("member").alias("member"), F.lit("").alias("hub"))
+    hub = F.struct(F.lit(1).alias("kind"), F.lit(None).cast(kind).alias("member"), F.col("hub").cast("string").alias("hub"))
+    links = memberships.where("member is not null").select(member.alias("a"), F.when(F.col("hub").isNull(), member).otherwise(hub).alias("b"))
+    # Members sort before hubs, so the smallest node of a component is its smallest member.
+    return connected_components(links).where("node.kind = 0").select("node.member", F.col("component.member").alias("component"))
 
 
-def follow_parents(parents: DataFrame, max_rounds: int = 64, hot_share: float = 0.01) -> DataFrame:
+def follow_parents(parents: DataFrame, hot_share: float = 0.01) -> DataFrame:
     """Walk a functional graph (each node has at most one parent) to its root.
 
     ``parents`` has one row per node with a parent: ``node, parent``. Pointer
@@ -78,7 +59,7 @@ def follow_parents(parents: DataFrame, max_rounds: int = 64, hot_share: float =
     )
     state = cut_lineage(state)
     done_before = state.where("done").count()
-    for _ in range(max_rounds):
+    while True:
         open_ = state.where(~F.col("done"))
         step = state.select(
             F.col("node").alias("anc"),

@@ -46,7 +46,7 @@ def organization_duplicate_clusters(spark: SparkSession, tables_dir: str) -> Dat
     by_domain = orgs.select(F.col("org_id").alias("member"), F.concat(F.lit("d:"), F.lower("domain")).alias("hub"))
     comps = hub_components(by_name.unionByName(by_domain))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size")).where(F.col("cluster_size") >= 2)
-    return comps.join(sizes, "component").select(
+    return salted_join(comps, sizes, ["component"], salt_by=F.col("member")).select(
         F.col("member").alias("org_id"), F.col("component").alias("cluster_id"), "cluster_size"
     )
 
@@ -58,7 +58,7 @@ def investor_syndicate_components(spark: SparkSession, tables_dir: str) -> DataF
     )
     comps = hub_components(inv)
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return comps.join(sizes, "component").select(
+    return salted_join(comps, sizes, ["component"], salt_by=F.col("member")).select(
         F.col("member").alias("investor_object_id"), F.col("component").alias("component_id"), "component_size"
     )
 

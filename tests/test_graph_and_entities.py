@@ -54,6 +54,12 @@ def test_components_match_brute_force(spark):
     assert got == brute_components(rows)
 
 
+def test_a_chain_of_a_thousand_hubs_is_one_component(spark):
+    rows = [(i + k, f"h{i}") for i in range(1000) for k in (0, 1)]
+    got = hub_components(spark.createDataFrame(rows, "member long, hub string")).groupBy("component").count().collect()
+    assert [(r.component, r["count"]) for r in got] == [(0, 1001)]
+
+
 def test_long_chain_and_cycles(spark):
     parents = {f"n{i}": f"n{i + 1}" for i in range(40)}
     parents.update({"a": "b", "b": "c", "c": "a", "d": "a", "self": "self", "x": "root"})
