@@ -84,7 +84,7 @@ def milestone_revision_history(spark: SparkSession, tables_dir: str) -> DataFram
     ``updated_at`` (NULL for the current one).
     """
     feed = read_table(spark, tables_dir, "milestone_feed")
-    parsed = feed.select("request_id", "seq", "record").join(parse_feed(feed), ["request_id", "seq"])
+    parsed = records_to_table(feed, keep=("request_id", "seq", "record"))
     good, _ = split_parsed(parsed)
     revisions = good.groupBy("milestone_id", "record").agg(
         F.min(F.struct("request_id", "seq")).alias("first"),
@@ -318,8 +318,10 @@ def feed_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     the request log is joined, so a request with many records is one row."""
     feed = read_table(spark, tables_dir, "milestone_feed")
     req = read_table(spark, tables_dir, "feed_requests").select("request_id", "window_start", "window_end")
-    pairs = feed.select("request_id", F.explode(parse_record_map(F.col("record"))).alias("field", "v")).select(
-        "request_id", "field", json_type_of(F.col("v")).alias("json_type")
+    # A key repeated within one record counts once, with its first value.
+    fields = feed.select("request_id", parse_record_map(F.col("record")).alias("m"))
+    pairs = fields.select("request_id", "m", F.explode(F.array_distinct(F.map_keys("m"))).alias("field")).select(
+        "request_id", "field", json_type_of(F.col("m")[F.col("field")]).alias("json_type")
     )
     per_request = pairs.groupBy("request_id", "field", "json_type").agg(F.count(F.lit(1)).alias("n"))
     with_window = per_request.join(req, "request_id", "left")

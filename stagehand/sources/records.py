@@ -79,8 +79,12 @@ def typed_value(v: Column, dtype: T.DataType) -> Column:
 
 
 def parse_record_map(record: Column) -> Column:
-    """``map<string, variant>`` of a record's top-level keys, NULL if not an object."""
-    return F.from_json(record, "map<string,variant>")
+    """``map<string, variant>`` of a record's top-level keys, NULL if not an object.
+
+    The record is read as the only element of an array, which rejects text
+    after the object.
+    """
+    return F.transform(F.array(F.from_json(F.concat(F.lit("["), record, F.lit("]")), "array<map<string,variant>>")), lambda a: F.when(F.size(a) == 1, F.get(a, 0)))[0]
 
 
 def records_to_table(

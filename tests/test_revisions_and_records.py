@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+from pyspark.sql import functions as F
+
 from stagehand.operators.revisions import latest_by_key
 from stagehand.plans.feed import current_milestones_from_records
 from stagehand.sources.feed import split_json_array
@@ -79,3 +81,17 @@ def test_current_revision_in_history_equals_merge(spark, odd):
     current = history.where("is_current").select(*cols)
     assert sorted(map(str, current.collect())) == sorted(map(str, merge_milestone_revisions(spark, odd).select(*cols).collect()))
     assert history.where("valid_to IS NULL AND NOT is_current").count() == 0
+
+
+def test_broken_records_and_dates_with_line_breaks_are_refused(spark):
+    from stagehand.functions.dates import date_format_class, feed_date
+    from stagehand.plans.feed import unparseable
+
+    records = ['{"milestone_id": 1} garbage', '{"milestone_id": 2},{"milestone_id": 3}', "[1]", '{"milestone_id": 4', '{"milestone_id": 5, "valuation_usd": NaN}']
+    feed = spark.createDataFrame([(1, i, r) for i, r in enumerate(records)], "request_id long, seq int, record string")
+    assert [r.milestone_id for r in current_milestones_from_records(feed).collect()] == [5]
+    assert sorted(r.seq for r in unparseable(feed).collect()) == [0, 1, 2, 3]
+    dates = spark.createDataFrame([("2003-02-01\n",), ("2003-02-01 10:00:00\n",), ("01/02/2003\n",), ("2003-02-01",)], "d string")
+    assert [(r.day is None, r.form) for r in dates.select(feed_date(F.col("d")).alias("day"), date_format_class(F.col("d")).alias("form")).collect()] == [
+        (True, "other"), (True, "other"), (True, "other"), (False, "iso_date")
+    ]
