@@ -5,8 +5,8 @@
   labels and features and picks the best label with ``max_by``. The model is
   a table bounded by labels x distinct feature values, never collected.
 * Robust bounds: per-group quartiles of a measure with ``percentile_approx``
-  (a mergeable summary, so a hot group is combined map-side), with a fallback
-  to coarser groups when a group is too small to trust.
+  (a mergeable summary, so a hot group is combined map-side), blended with
+  those of coarser groups by the number of values behind them.
 """
 
 from __future__ import annotations
@@ -19,19 +19,17 @@ from pyspark.sql import functions as F
 MISSING = "∅"
 
 
-def _features(df: DataFrame, id_col: str, features: dict[str, Column]) -> DataFrame:
+def _features(df: DataFrame, kept: Column, features: dict[str, Column]) -> DataFrame:
     pairs = F.array(
         *[F.struct(F.lit(name).alias("feature"), F.coalesce(c.cast("string"), F.lit(MISSING)).alias("value")) for name, c in features.items()]
     )
-    return df.select(F.col(id_col).alias("_id"), F.inline(pairs))
+    return df.select(kept, F.inline(pairs))
 
 
 def naive_bayes_fit(train: DataFrame, label: Column, features: dict[str, Column]) -> tuple[DataFrame, DataFrame]:
     """Fit counts: ``(label, feature, value, n)`` and priors ``(label, label_n)``."""
-    t = train.withColumn("_label", label).withColumn("_rid", F.monotonically_increasing_id())
-    pairs = _features(t, "_rid", features).join(t.select(F.col("_rid").alias("_id"), "_label"), "_id")
-    counts = pairs.groupBy("_label", "feature", "value").agg(F.count(F.lit(1)).alias("n"))
-    priors = t.groupBy("_label").agg(F.count(F.lit(1)).alias("label_n"))
+    counts = _features(train, label.alias("_label"), features).groupBy("_label", "feature", "value").agg(F.count(F.lit(1)).alias("n"))
+    priors = train.groupBy(label.alias("_label")).agg(F.count(F.lit(1)).alias("label_n"))
     return counts, priors
 
 
@@ -49,7 +47,7 @@ def naive_bayes_predict(
     counts, priors = model
     vocab = counts.groupBy("feature").agg(F.count_distinct("value").alias("vocab"))
     total = priors.agg(F.sum("label_n").alias("_all"))
-    feats = _features(rows, id_col, features).withColumn("_label", F.explode(F.array(*[F.lit(x) for x in labels])))
+    feats = _features(rows, F.col(id_col).alias("_id"), features).withColumn("_label", F.explode(F.array(*[F.lit(x) for x in labels])))
     scored = (
         feats.join(counts, ["_label", "feature", "value"], "left")
         .join(priors, "_label", "left")
@@ -84,15 +82,16 @@ def robust_bounds(
     df: DataFrame,
     measure: Column,
     levels: Sequence[Sequence[str]],
-    min_rows: int = 30,
+    prior_rows: int = 30,
     k: float = 3.0,
     accuracy: int = 1000,
 ) -> DataFrame:
     """Attach to each row the quartile fences of ``measure`` in its group.
 
     ``levels`` lists grouping keys from finest to coarsest (``[]`` is global).
-    A row uses the finest level whose group has at least ``min_rows`` usable
-    values. Adds ``group_level, group_rows, q1, median, q3, low, high``.
+    Each level's quartiles are blended with those of the next coarser one, which
+    weigh as much as ``prior_rows`` values, so small groups lean on wider ones
+    without a switch. ``group_level`` is the finest level with a usable value. Adds ``group_level, group_rows, q1, median, q3, low, high``.
     """
     m = df.withColumn("_m", measure)
     out = m
@@ -107,12 +106,12 @@ def robust_bounds(
             out = out.join(renamed, cond, "left").drop(*[f"_k{i}_{k}" for k in keys])
         else:
             out = out.join(F.broadcast(stats), F.lit(True), "left")
-    pick = None
-    for i in reversed(range(len(levels))):
-        ok = F.coalesce(F.col(f"_n{i}"), F.lit(0)) >= min_rows
-        choice = F.struct(F.lit(i).alias("level"), F.col(f"_n{i}").alias("n"), F.col(f"_q{i}").alias("q"))
-        pick = choice if pick is None else F.when(ok, choice).otherwise(pick)
-    out = out.withColumn("_pick", pick)
+    quartiles, level, rows = F.col(f"_q{len(levels) - 1}"), F.lit(len(levels) - 1), F.col(f"_n{len(levels) - 1}")
+    for i in reversed(range(len(levels) - 1)):
+        n = F.coalesce(F.col(f"_n{i}"), F.lit(0))
+        blend = F.zip_with(F.col(f"_q{i}"), quartiles, lambda own, wider: (n * own + prior_rows * wider) / (n + prior_rows))
+        quartiles, level, rows = (F.when(n > 0, new).otherwise(old) for new, old in ((blend, quartiles), (F.lit(i), level), (n, rows)))
+    out = out.withColumn("_pick", F.struct(level.alias("level"), rows.alias("n"), quartiles.alias("q")))
     q = F.col("_pick.q")
     iqr = q[2] - q[0]
     return out.select(

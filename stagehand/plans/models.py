@@ -19,13 +19,13 @@ def spelling_key(c: Column) -> Column:
 
 def round_features(df: DataFrame) -> dict[str, Column]:
     """Features a round type is predicted from: its round code, the order of
-    magnitude of the USD amount, and the number of participants."""
+    magnitude of the USD amount, and that of the number of participants."""
     amount = F.col("raised_amount_usd")
     magnitude = F.when((amount > 0) & ~F.isnan(amount) & (amount < F.lit(float("inf"))), F.floor(F.log10(amount)))
     return {
         "code": F.lower(trim_ws(F.col("funding_round_code"))),
         "magnitude": magnitude.cast("int"),
-        "participants": F.least(F.col("participants"), F.lit(10)),
+        "participants": F.when(F.col("participants") > 0, F.floor(F.log2("participants"))).cast("int"),
     }
 
 
@@ -60,13 +60,13 @@ def impute_funding_round_type(spark: SparkSession, tables_dir: str) -> DataFrame
     return propose_round_types(read_table(spark, tables_dir, "funding_rounds"))
 
 
-def flag_round_amounts(rounds: DataFrame, min_rows: int = 30, k: float = 3.0) -> DataFrame:
+def flag_round_amounts(rounds: DataFrame, prior_rows: int = 30, k: float = 3.0) -> DataFrame:
     """Flag implausible raised amounts, one row per round.
 
     Amounts are compared in log10 space against the quartile fences
     (Q1 - k*IQR, Q3 + k*IQR) of their (round type, currency, year) group,
-    falling back to (type, currency), (type) and then all rounds when a group
-    has fewer than ``min_rows`` usable amounts. NaN, zero, negative and
+    blended with those of (type, currency), (type) and all rounds, which weigh
+    as much as ``prior_rows`` amounts. NaN, zero, negative and
     infinite amounts are implausible on their face; a NULL amount is missing,
     not anomalous, and is left to completeness checks.
     """
@@ -81,7 +81,7 @@ def flag_round_amounts(rounds: DataFrame, min_rows: int = 30, k: float = 3.0) ->
     )
     usable = F.when((a > 0) & ~F.isnan(a) & (a < F.lit(float("inf"))), F.log10(a))
     levels = [["type_key", "raised_currency_code", "year"], ["type_key", "raised_currency_code"], ["type_key"], []]
-    b = robust_bounds(base, usable, levels, min_rows=min_rows, k=k)
+    b = robust_bounds(base, usable, levels, prior_rows=prior_rows, k=k)
     lg = F.log10(a)
     reason = (
         F.when(a.isNull(), F.lit(None))

@@ -97,3 +97,14 @@ def test_approx_profile_of_organizations_within_bounds(spark, data_root):
             assert r.unique_values == e.unique_values
         else:
             assert abs(r.unique_values - e.unique_values) <= 0.05 * e.unique_values
+
+
+def test_naive_bayes_counts_do_not_depend_on_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from stagehand.operators.learn import naive_bayes_fit
+
+    rows = spark.createDataFrame([(f"l{i % 2}", f"v{i % 2}{i % 3}") for i in range(60)], "label string, value string")
+    fit = lambda df: sorted(map(tuple, naive_bayes_fit(df, F.col("label"), {"f": F.col("value")})[0].collect()))
+    assert fit(rows) == fit(rows.repartition(7)) == fit(rows.repartition(3, "value"))
+    assert len(fit(rows)) == 6 and all(value[1] == label[1] for label, _, value, _ in fit(rows))
