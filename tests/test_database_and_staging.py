@@ -114,6 +114,23 @@ def test_failed_source_is_reported_without_credentials(spark, scratch):
     assert "hunter2" not in scrub("user=admin password=hunter2")
 
 
+@pytest.mark.parametrize("secret", ["hunter2", "p@ss w:rd", 'quo"te', "a b c", "x@y/z"])
+def test_no_part_of_a_secret_stays_in_an_error(secret):
+    # Credentials made up for the test.
+    import json
+    from urllib.parse import quote
+
+    texts = [
+        json.dumps({"password": secret}), f"password={secret}", f'password "{secret}"', f"jdbc://admin:{secret}@host/db",
+        f"https://admin:{quote(secret, safe='')}@host/db", f"login failed for admin with {secret}",
+    ]
+    for text in texts:
+        clean = scrub(text, ["admin", secret])
+        assert "admin" not in clean and not any(part in clean for part in secret.replace('"', " ").replace("@", " ").split() if len(part) > 2)
+    for text in ('{"password": "hunter2"}', 'user "admin"', "token: abc123", "//bob:p@ss w@rd@host/db"):
+        assert not any(part in scrub(text) for part in ("hunter2", "admin", "abc123", "p@ss", "w@rd", "bob"))
+
+
 def test_incremental_load_merges_and_repeats_harmlessly(spark, scratch):
     area = StagingArea(spark, scratch)
     schema = "id long, v string, updated_at timestamp_ntz"
@@ -165,7 +182,8 @@ def test_staging_reconciliation_matches_every_table(spark, sf001, scratch):
 def test_jdbc_identifiers_are_quoted_and_credentials_stay_in_options():
     from stagehand.sources.database import JdbcDatabase, partition_predicates, quote_table
 
-    assert quote_table('public.Funding "Rounds"') == '"public"."Funding ""Rounds"""'
+    assert quote_table('Funding "Rounds"', "public") == '"public"."Funding ""Rounds"""'
+    assert quote_table("my.table") == '"my.table"'
     # Made-up connection settings for the test.
     db = JdbcDatabase("jdbc:postgresql://db:5432/src", {"user": "u", "password": "secret"})
     opts = db._options()
