@@ -1,10 +1,4 @@
-"""Exact duplicate-row counts that shuffle whole rows only when needed.
-
-Rows are first grouped by a 64-bit hash of the whole row, so the shuffle
-carries 8 bytes per row. A row whose hash occurs once is certainly unique.
-Only rows whose hash repeats (true duplicates, plus rare collisions) are
-grouped again by their full values, which keeps the result exact.
-"""
+"""Exact duplicate-row counts and order-independent table checksums."""
 
 from __future__ import annotations
 
@@ -26,26 +20,19 @@ def _normalised(df: DataFrame) -> list[Column]:
 
 
 def duplicate_summary(df: DataFrame) -> DataFrame:
-    """One row: ``rows, distinct_rows, duplicate_rows, duplicated_groups``."""
-    hashed = df.withColumn("_h", F.xxhash64(*_normalised(df)))
-    per_hash = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
-    singles = per_hash.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
-        F.count_if(F.col("_n") == 1).alias("single"),
-    )
-    shared = per_hash.where(F.col("_n") > 1).select("_h")
-    candidates = hashed.join(shared, "_h", "left_semi")
-    groups = candidates.groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
-    multi = groups.agg(
-        F.count(F.lit(1)).alias("multi_distinct"),
+    """One row: ``rows, distinct_rows, duplicate_rows, duplicated_groups``.
+
+    One grouping over all columns; copies of a row are counted where they are
+    read, so a row repeated very often reaches the shuffle once per task.
+    """
+    groups = df.groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
+    rows, distinct = F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint"), F.count(F.lit(1))
+    return groups.agg(
+        rows.alias("rows"),
+        distinct.alias("distinct_rows"),
+        (rows - distinct).alias("duplicate_rows"),
         F.count_if(F.col("_n") > 1).alias("duplicated_groups"),
     )
-    return singles.join(F.broadcast(multi), F.lit(True)).select(
-        "rows",
-        (F.col("single") + F.col("multi_distinct")).alias("distinct_rows"),
-        (F.col("rows") - F.col("single") - F.col("multi_distinct")).alias("duplicate_rows"),
-        "duplicated_groups",
-    )
 
 
 def table_checksum(df: DataFrame) -> DataFrame:

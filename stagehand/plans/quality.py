@@ -278,18 +278,15 @@ def text_hygiene(df: DataFrame, table: str) -> DataFrame:
         )
     pairs = F.array(*[F.struct(F.lit(n).alias("column_name"), col(n).alias("v")) for n in names])
     v = F.col("v")
-    return (
+    counts = {"empty": X.is_empty(v), "blank": X.is_blank_text(v), "padded": X.is_padded(v), "null_text": X.is_null_text(v), "non_ascii": X.is_non_ascii(v)}
+    found = (
         df.select(F.inline(pairs))
         .groupBy("column_name")
-        .agg(
-            F.count_if(X.is_empty(v)).alias("empty"),
-            F.count_if(X.is_blank_text(v)).alias("blank"),
-            F.count_if(X.is_padded(v)).alias("padded"),
-            F.count_if(X.is_null_text(v)).alias("null_text"),
-            F.count_if(X.is_non_ascii(v)).alias("non_ascii"),
-            F.max(F.char_length(v)).cast("int").alias("max_length"),
-        )
-        .select(F.lit(table).alias("table_name"), "*")
+        .agg(*(F.count_if(c).alias(name) for name, c in counts.items()), F.max(F.char_length(v)).cast("int").alias("max_length"))
+    )
+    columns = df.sparkSession.createDataFrame([(n,) for n in names], "column_name string")
+    return columns.join(found, "column_name", "left").select(
+        F.lit(table).alias("table_name"), "column_name", *(F.coalesce(c, F.lit(0)).alias(c) for c in counts), "max_length"
     )
 
 
