@@ -18,15 +18,15 @@ from stagehand.functions.metrics import distinct_count
 from stagehand.operators.profile import blank_counts, feed_profile as profile_feed_rows
 from stagehand.operators.revisions import latest_by_key
 from stagehand.session import read_table
-from stagehand.sources.records import MILESTONE_SCHEMA, parse_record_map, records_to_table, typed_value
+from stagehand.sources.records import MILESTONE_SCHEMA, parse_record_map, record_schema, records_to_table, typed_value
 
 MILESTONE_COLUMNS = [f.name for f in MILESTONE_SCHEMA.fields]
 REVISION_ORDER = ["updated_at", "request_id", "seq"]
 
 
-def parse_feed(feed: DataFrame) -> DataFrame:
+def parse_feed(feed: DataFrame, schema: T.StructType = MILESTONE_SCHEMA) -> DataFrame:
     """Typed rows of every captured record (no cleaning, no deduplication)."""
-    return records_to_table(feed)
+    return records_to_table(feed, schema=schema)
 
 
 def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -36,14 +36,14 @@ def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return parsed.where(ok), parsed.where(~ok)
 
 
-def current_milestones_from_records(feed: DataFrame) -> DataFrame:
+def current_milestones_from_records(feed: DataFrame, schema: T.StructType = MILESTONE_SCHEMA) -> DataFrame:
     """Upsert all records by milestone_id; the latest revision wins.
 
     Latest means the greatest ``updated_at`` text (NULL lowest), then the
     greater request_id, then the greater seq. NaN becomes NULL afterwards.
     """
-    good, _ = split_parsed(parse_feed(feed))
-    latest = latest_by_key(good, "milestone_id", REVISION_ORDER, MILESTONE_COLUMNS)
+    good, _ = split_parsed(parse_feed(feed, schema))
+    latest = latest_by_key(good, "milestone_id", REVISION_ORDER, schema.names)
     return nan_to_null(latest)
 
 
@@ -65,13 +65,16 @@ def feed_record_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_milestone_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current milestones table: one row per milestone, latest revision."""
-    return current_milestones(spark, tables_dir)
+    """The current milestones table: one row per milestone, latest revision,
+    with a column for every field the feed has sent."""
+    feed = read_table(spark, tables_dir, "milestone_feed")
+    return current_milestones_from_records(feed, record_schema(feed))
 
 
 def json_records_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every captured record as a typed row, fields bound by name, kept raw."""
-    return parse_feed(read_table(spark, tables_dir, "milestone_feed"))
+    """Every captured record as a typed row with all fields seen, bound by name, kept raw."""
+    feed = read_table(spark, tables_dir, "milestone_feed")
+    return parse_feed(feed, record_schema(feed))
 
 
 def milestone_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:

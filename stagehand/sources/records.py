@@ -99,30 +99,31 @@ def records_to_table(
     revised records all stay.
     """
     fields = df.select(*keep, parse_record_map(F.col(record_col)).alias("_m"))
-    cols = [typed_value(F.col("_m")[f.name], f.dataType).alias(f.name) for f in schema.fields]
+    cols = [typed_value(F.col("_m")[f.metadata.get("field", f.name)], f.dataType).alias(f.name) for f in schema.fields]
     return fields.select(*keep, *cols)
 
 
-def feed_fields_schema(df: DataFrame, record_col: str = "record") -> T.StructType:
-    """Infer one schema holding every top-level field seen in the records.
+def _column_type(variant_type: str) -> T.DataType:
+    """Column type for a variant's type text: whole numbers are long, others double, only-null is string."""
+    ddl = re.sub(r"DECIMAL\(\d+,\s*\d+\)", "DOUBLE", variant_type)
+    ddl = ddl.replace("OBJECT<", "STRUCT<").replace("VOID", "STRING")
+    return T.DataType.fromDDL(re.sub(r"\b(TINYINT|SMALLINT|INT)\b", "BIGINT", ddl))
+
 
-    ``schema_of_variant_agg`` merges the per-record shapes in a distributed
-    aggregate (only the merged type string reaches the driver). Integers mixed
-    with decimals widen to double, and a field that is only ever null becomes
-    string. Records with a bare NaN cannot be read as variant text, so they do
-    not take part in inference; their fields still bind by name later.
+def record_schema(df: DataFrame, record_col: str = "record", known: T.StructType = MILESTONE_SCHEMA, reserved: tuple[str, ...] = ("request_id", "seq")) -> T.StructType:
+    """``known`` and a column for every other top-level field in the records.
+
+    The types are merged in a distributed aggregate; one row per new field
+    reaches the driver. A field named like a reserved or an earlier column (in
+    any case) is stored as ``record_<name>``.
     """
-    merged = (
-        df.select(F.try_parse_json(F.col(record_col)).alias("v"))
-        .where(F.col("v").isNotNull())
-        .agg(F.schema_of_variant_agg("v").alias("s"))
-        .first()
-    )
-    text = merged["s"] if merged is not None else None
-    if not text or not text.startswith("OBJECT<"):
-        return T.StructType([])
-    ddl = re.sub(r"DECIMAL\(\d+,\s*\d+\)", "DOUBLE", text)
-    ddl = ddl.replace("OBJECT<", "STRUCT<").replace("VOID", "STRING")
-    ddl = re.sub(r"\b(TINYINT|SMALLINT|INT)\b", "BIGINT", ddl)
-    parsed = T.DataType.fromDDL(ddl)
-    return T.StructType(sorted(parsed.fields, key=lambda f: f.name))
+    fields = df.select(F.explode(parse_record_map(F.col(record_col))).alias("name", "value"))
+    new = fields.where(~F.col("name").isin(known.names)).groupBy("name").agg(F.schema_of_variant_agg("value").alias("type")).orderBy("name").collect()
+    found, taken = list(known.fields), {n.lower() for n in [*known.names, *reserved]}
+    for r in new:
+        name = r["name"]
+        while name.lower() in taken:
+            name = f"record_{name}"
+        taken.add(name.lower())
+        found.append(T.StructField(name, _column_type(r["type"]), metadata={"field": r["name"]}))
+    return T.StructType(found)

@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stagehand.operators.revisions import latest_by_key
 from stagehand.plans.feed import current_milestones_from_records
 from stagehand.sources.feed import split_json_array
-from stagehand.sources.records import feed_fields_schema, records_to_table
+from stagehand.sources.records import record_schema, records_to_table
 
 
 def test_latest_revision_wins_with_null_stamp_lowest_and_ties_by_request(spark):
@@ -53,7 +54,7 @@ def test_records_bind_by_name_and_wrong_types_are_null(spark):
 def test_schema_inference_widens_numbers_and_types_null_fields_as_text(spark):
     records = ['{"id": 1, "n": 1, "z": null}', '{"id": 2, "n": 2.5, "z": null, "x": {"k": 1}}']
     df = spark.createDataFrame([(r,) for r in records], "record string")
-    schema = {f.name: f.dataType.simpleString() for f in feed_fields_schema(df).fields}
+    schema = {f.name: f.dataType.simpleString() for f in record_schema(df, known=T.StructType([])).fields}
     assert schema == {"id": "bigint", "n": "double", "x": "struct<k:bigint>", "z": "string"}
 
 
@@ -95,3 +96,12 @@ def test_broken_records_and_dates_with_line_breaks_are_refused(spark):
     assert [(r.day is None, r.form) for r in dates.select(feed_date(F.col("d")).alias("day"), date_format_class(F.col("d")).alias("form")).collect()] == [
         (True, "other"), (True, "other"), (True, "other"), (False, "iso_date")
     ]
+
+
+def test_new_fields_become_columns(spark):
+    records = ['{"milestone_id": 1, "round": 2, "seq": "x"}', '{"milestone_id": 2, "round": NaN, "Object_ID": null}']
+    feed = spark.createDataFrame([(1, i, r) for i, r in enumerate(records)], "request_id long, seq int, record string")
+    schema = record_schema(feed)
+    assert [f.simpleString() for f in schema.fields[-3:]] == ["record_Object_ID:string", "round:double", "record_seq:string"]
+    rows = {r.milestone_id: r for r in current_milestones_from_records(feed, schema).collect()}
+    assert (rows[1]["round"], rows[1].record_seq, rows[2]["round"]) == (2.0, "x", None)
