@@ -61,14 +61,6 @@ def distinct_count(c: Column, dtype: T.DataType) -> Column:
     return F.count_distinct(F.struct(distinct_key(c, dtype).alias("v")))
 
 
-def approx_distinct_count(c: Column, dtype: T.DataType, rsd: float = 0.01) -> Column:
-    """HyperLogLog++ estimate of distinct values plus one when a NULL exists."""
-    key = distinct_key(c, dtype)
-    if isinstance(dtype, (T.MapType, T.ArrayType, T.StructType)):
-        key = F.to_json(F.struct(key.alias("v")))
-    return F.approx_count_distinct(key, rsd) + F.max(F.when(c.isNull(), 1).otherwise(0))
-
-
 def is_blank(c: Column, dtype: T.DataType) -> Column:
     """True when a value is NULL or the empty value of its type."""
     if isinstance(dtype, T.StringType):

@@ -65,16 +65,13 @@ def _hashable(c: Column, dtype) -> Column:
     return F.xxhash64(c)
 
 
-def approx_column_profile(df: DataFrame, rsd: float = 0.02, exact_below: int = 1000) -> DataFrame:
-    """Column profile with HyperLogLog++ distinct counts for large, wide tables.
+def approx_column_profile(df: DataFrame, log_size: int = 14) -> DataFrame:
+    """Column profile with sketched distinct counts for large, wide tables.
 
     Values are unpivoted into (column, hash) pairs and grouped by column, so
-    each column carries one sketch through a single partial aggregation. Row
-    and NULL counts are exact. Columns whose estimate is below
-    ``exact_below`` are then counted exactly in a second, cheap aggregate
-    (few distinct values shuffle almost nothing), so small counts are exact
-    and large ones are within the sketch's error (``rsd`` relative standard
-    deviation).
+    each column carries one theta sketch through a single partial aggregation.
+    Row and NULL counts are exact; distinct counts are exact while they fit the
+    sketch (2^``log_size`` values) and within about 1 % beyond.
     """
     spark = df.sparkSession
     fields = df.schema.fields
@@ -88,35 +85,18 @@ def approx_column_profile(df: DataFrame, rsd: float = 0.02, exact_below: int = 1
             for i, f in enumerate(fields)
         ]
     )
+    values = F.theta_sketch_estimate(F.theta_sketch_agg(F.when(~F.col("n"), F.col("h")), F.lit(log_size)))
     per_column = (
         df.select(F.inline(pairs))
         .groupBy("i")
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if("n").alias("missing_values"),
-            (F.approx_count_distinct(F.when(~F.col("n"), F.col("h")), rsd) + F.max(F.col("n").cast("int"))).alias("u"),
+            (F.coalesce(values, F.lit(0)) + F.max(F.col("n").cast("int"))).alias("unique_values"),
         )
     )
-    total = df.agg(F.count(F.lit(1)).alias("_rows"))
-    approx = (
-        meta.join(per_column, "i", "left")
-        .join(F.broadcast(total), F.lit(True))
-        .select(
-            "column_name",
-            "data_type",
-            F.col("_rows").alias("rows"),
-            F.coalesce("missing_values", F.lit(0)).cast("bigint").alias("missing_values"),
-            F.coalesce("u", F.lit(0)).cast("bigint").alias("unique_values"),
-        )
-        .cache()
-    )
-    small = [r["column_name"] for r in approx.where(F.col("unique_values") < exact_below).select("column_name").collect()]
-    if not small:
-        return approx
-    exact = column_profile(df, columns=small).select("column_name", F.col("unique_values").alias("_exact"))
-    return approx.join(exact, "column_name", "left").select(
-        "column_name", "data_type", "rows", "missing_values", F.coalesce("_exact", "unique_values").alias("unique_values")
-    )
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows", "missing_values", "unique_values")]
+    return meta.join(per_column, "i", "left").select("column_name", "data_type", *counts)
 
 
 def table_profile(df: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def approx_heavy_investors(spark: SparkSession, tables_dir: str, min_share: floa
     )
 
 
-def approx_distinct_investors_per_year(spark: SparkSession, tables_dir: str, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_investors_per_year(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per year of record creation: exact investments, estimated investors."""
     inv = read_table(spark, tables_dir, "investments")
     return inv.groupBy(F.year("created_at").alias("year")).agg(
