@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from stagehand.operators.revisions import latest_by_key
 from stagehand.sinks import fs
+from stagehand.sources.database import JdbcDatabase
 
 
 class StagingError(RuntimeError):
@@ -121,6 +122,28 @@ class StagingArea:
             self._written.remove(path)
 
 
+@dataclass
+class DatabaseStaging:
+    """Staging tables in a database schema; takes the place of a ``StagingArea`` as a load's target."""
+
+    database: JdbcDatabase
+    schema: str = "staging"
+
+    def check_database(self, source: JdbcDatabase | None, source_schema: str) -> None:
+        """Refuse to stage a schema of a database into itself."""
+        if source is not None and source.url.rstrip("/").lower() == self.database.url.rstrip("/").lower() and source_schema == self.schema:
+            raise StagingError(f"source and target are the same schema {self.schema!r} of one database")
+
+    def check_source(self, df: DataFrame, name: str) -> None:
+        """Nothing to refuse for a single table: ``check_database`` compares the databases."""
+
+    def overwrite(self, name: str, df: DataFrame) -> int:
+        """Replace table ``name`` with ``df`` (schema and rows); returns rows written."""
+        obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        self.database.write_overwrite(df.observe(obs, F.count(F.lit(1)).alias("rows")), name, schema=self.schema)
+        return int(obs.get["rows"])
+
+
 def _plain(path: str) -> str:
     """A path without its file scheme, for comparing local URIs and paths."""
     if path.startswith("file:"):

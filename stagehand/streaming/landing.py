@@ -33,8 +33,7 @@ def stage_csv_files(
     restart neither skips nor repeats a file. Files must be moved into the
     folder whole (written elsewhere, then renamed), so none is read half.
     """
-    options = {k: v for k, v in READ_OPTIONS.items() if k != "mode"}
-    stream = spark.readStream.options(**options).schema(schema).csv(folder)
+    stream = spark.readStream.options(**READ_OPTIONS).schema(schema).csv(folder)
     return (
         stream.writeStream.format("parquet")
         .option("path", target)
