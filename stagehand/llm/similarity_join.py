@@ -154,7 +154,8 @@ def _shared_low_ngrams(docs: DataFrame, width: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([_signed(grams[first]), _signed(np.where(alone, sets, _U64(0))[first]), one], names=names)
                 yield pa.RecordBatch.from_arrays([pa.nulls(len(found), pa.int64()), _signed(found), pa.array(times.astype(np.int32))], names=names)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shared_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The set of each entry whose n-gram another entry has too."""
         parts = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches]
         if not parts:
             return
@@ -162,13 +163,12 @@ def _shared_low_ngrams(docs: DataFrame, width: int) -> DataFrame:
         order = np.argsort(grams)
         grams, sets = grams[order], sets[order]
         same = grams[1:] == grams[:-1]
-        shared = np.append(same, False) | np.append(False, same)
-        found, times = np.unique(sets[shared & (sets != 0)], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(times.astype(np.int32))], names=["set", "shared"])
+        found = sets[(np.append(same, False) | np.append(False, same)) & (sets != 0)]
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.ones(len(found), np.int32))], names=["set", "shared"])
 
     listed = docs.select("text").mapInArrow(low, "ngram long, set long, shared int")
     known = listed.where("ngram is null").select("set", "shared")
-    counted = listed.where("ngram is not null").select("ngram", "set").repartition("ngram").mapInArrow(count, "set long, shared int")
+    counted = listed.where("ngram is not null").select("ngram", "set").repartition("ngram").mapInArrow(shared_entries, "set long, shared int")
     return known.unionByName(counted)
 
 
