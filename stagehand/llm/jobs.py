@@ -12,7 +12,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagehand.llm import bpe, decontamination, language_id, line_dedup, personal_data, quality_model, quality_rules, similarity_join, token_files, warc
+from stagehand.llm import (
+    bpe,
+    decontamination,
+    language_id,
+    line_dedup,
+    personal_data,
+    quality_model,
+    quality_rules,
+    similarity_join,
+    token_files,
+    warc,
+)
 from stagehand.session import new_work_dir, read_table, ship_package
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -77,7 +88,8 @@ def locate_personal_data(spark: SparkSession, tables: str) -> DataFrame:
     """Personal data in each document: counts by kind and all spans as ``kind:start:end``."""
     found = personal_data.find_personal_data(read_table(spark, tables, "documents"), ["doc_id"])
     kinds = [kind.name for kind in personal_data.KINDS]
-    listed = lambda names: F.array_join(F.flatten(F.array(*(F.transform(k, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])) for k in names))), ",")
+    written = lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])
+    listed = lambda names: F.array_join(F.flatten(F.array(*(F.transform(k, written) for k in names))), ",")
     common = ["email", "ip", "card", "phone"]
     return found.select(
         "row.doc_id",
@@ -109,7 +121,8 @@ def identify_languages(spark: SparkSession, tables: str) -> DataFrame:
     ship_package(spark)
     docs = read_table(spark, tables, "documents").select("doc_id", "text", "lang", held_out().alias("held_out"))
     model = language_id.fit(docs.where("not held_out"))
-    return language_id.predict(docs, model, ["doc_id", "held_out"]).select("row.doc_id", "row.held_out", F.col("lang").alias("lang_pred"), "score")
+    found = language_id.predict(docs, model, ["doc_id", "held_out"])
+    return found.select("row.doc_id", "row.held_out", F.col("lang").alias("lang_pred"), "score")
 
 
 def score_quality(spark: SparkSession, tables: str) -> DataFrame:
@@ -133,10 +146,14 @@ def archive_pages(spark: SparkSession, tables: str) -> DataFrame:
     http = F.substring_index(text, "\r\n\r\n", 1)
     page = F.nullif(named("WARC-Record-ID"), F.lit("")).cast(pages.schema["page_id"].dataType)
     payload = F.substring(F.col("block"), F.octet_length(http) + 5, F.octet_length("block"))
+    # A revisit has no payload of its own; its headers describe the one it refers to.
+    revisit = F.col("record_type") == "revisit"
+    told_bytes = warc.header(F.col("http"), "Content-Length").cast("long")
+    told_digest = F.substring_index(warc.header(F.col("head"), "WARC-Payload-Digest"), ":", -1)
     return records.select(page.alias("page_id"), kind.alias("record_type"), http.alias("http"), payload.alias("payload"), "head").select(
         "page_id",
-        F.when(F.col("record_type") == "revisit", warc.header(F.col("http"), "Content-Length").cast("long")).otherwise(F.octet_length("payload").cast("long")).alias("payload_bytes"),
-        F.when(F.col("record_type") == "revisit", F.substring_index(warc.header(F.col("head"), "WARC-Payload-Digest"), ":", -1)).otherwise(warc.payload_digest(F.col("payload"))).alias("payload_digest"),
+        F.when(revisit, told_bytes).otherwise(F.octet_length("payload")).cast("long").alias("payload_bytes"),
+        F.when(revisit, told_digest).otherwise(warc.payload_digest(F.col("payload"))).alias("payload_digest"),
         "record_type",
         F.nullif(named("WARC-Refers-To"), F.lit("")).cast(pages.schema["page_id"].dataType).alias("refers_to"),
     )

@@ -24,7 +24,9 @@ def _lines(docs: DataFrame, site: str) -> DataFrame:
     """One row per line with a word: its document, position, site and 96-bit key."""
     line = F.lower(F.regexp_replace(F.btrim("line"), r"\s+", " "))
     return (
-        docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.col(site).alias("site"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
+        docs.select(
+            "doc_id", F.xxhash64("text").alias("text_key"), F.col(site).alias("site"), F.posexplode(F.split("text", "\n")).alias("at", "line")
+        )
         .where(F.col("line").rlike(r"\w"))
         .select("doc_id", "text_key", "site", "at", F.struct(F.xxhash64(line).alias("a"), F.hash(line).alias("b")).alias("key"))
     )
@@ -67,7 +69,11 @@ def without_boilerplate(docs: DataFrame, site: str = "source", least_sites: int
     )
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("text").alias("text_key"))
     same = F.col("row.doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_key") == F.col("of_text"))
-    return rows.join(dropped, same, "left").select("row", _keep_lines(F.col("row.text"), F.col("found")).alias("text"), F.coalesce("found", F.array().cast("array<int>")).alias("removed"))
+    return rows.join(dropped, same, "left").select(
+        "row",
+        _keep_lines(F.col("row.text"), F.col("found")).alias("text"),
+        F.coalesce("found", F.array().cast("array<int>")).alias("removed"),
+    )
 
 
 def _keep_lines(text: Column, removed: Column) -> Column:

@@ -49,14 +49,25 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:
     never revisited and revisits like any other.
     """
     html = F.coalesce("html", F.lit(""))
-    rows = pages.select("page_id", F.regexp_replace("url", r"\s", "%20").alias("url"), html.alias("html"), F.octet_length(html).alias("bytes"), payload_digest(html).alias("digest"))
-    equal = rows.where(F.col("bytes") >= least_bytes).groupBy("digest").agg(F.count(F.lit(1)).alias("times"), F.min("page_id").alias("first"))
+    rows = pages.select(
+        "page_id",
+        F.regexp_replace("url", r"\s", "%20").alias("url"),
+        html.alias("html"),
+        F.octet_length(html).alias("bytes"),
+        payload_digest(html).alias("digest"),
+    )
+    equal = rows.where(F.col("bytes") >= least_bytes).groupBy("digest")
+    equal = equal.agg(F.count(F.lit(1)).alias("times"), F.min("page_id").alias("first"))
     repeated = cut_lineage(equal.where("times > 1 and first is not null").select("digest", "first"))
     if repeated.count() <= BROADCAST_PAYLOADS:
         repeated = F.broadcast(repeated)
     revisits = F.col("first").isNotNull() & (F.col("bytes") >= least_bytes) & ~F.col("page_id").eqNullSafe(F.col("first"))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
-    http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"), line("Content-Length", F.col("bytes").cast("string")), F.lit("\r\n"))
+    http = F.concat(
+        F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"),
+        line("Content-Length", F.col("bytes").cast("string")),
+        F.lit("\r\n"),
+    )
     block = F.concat(http, F.when(revisits, "").otherwise(F.col("html")))
     head = F.concat(
         F.lit(MAGIC),
@@ -77,7 +88,8 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:
         F.lit("\r\n"),
     )
     # The writer ends every row with the line feed that closes a record.
-    rows.join(repeated, "digest", "left").select(F.concat(head, block, F.lit("\r\n\r")).alias("value")).write.option("lineSep", "\n").text(folder)
+    records = rows.join(repeated, "digest", "left").select(F.concat(head, block, F.lit("\r\n\r")).alias("value"))
+    records.write.option("lineSep", "\n").text(folder)
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,18 +111,21 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 follows = at + end + 4 + int(length[1]) + 4 if length else None
                 run += begin != expected
                 expected = follows
-                head = content[:end].decode("utf-8", "replace") if length else None
+                head = content[:end] if length else None
                 rows.append((file, split, run, begin, size, follows, head, content[end + 4 :] if length else content))
             at += size
-        kinds = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
-        yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), kinds, strict=True)] if rows else [pa.array([], t) for t in kinds], names=names)
+        kinds = [pa.string(), *[pa.int64()] * 5, pa.binary(), pa.binary()]
+        columns = zip(*rows, strict=True) if rows else [()] * len(kinds)
+        yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, kinds, strict=True)], names=names)
 
 
 def _reached_runs(found: DataFrame) -> DataFrame:
     """``file, split, run, entry`` of the runs that the chain from each file's start reaches, and where it enters them."""
     runs = found.groupBy("file", "split", "run").agg(F.min("at").alias("begin"), F.max_by("next", "at").alias("end"))
     ends = runs.select("file", F.col("split").alias("s"), F.col("run").alias("r"), F.col("end").alias("at"))
-    steps = ends.join(found.select("file", "at", "split", "run"), ["file", "at"]).select("file", F.struct("s", "r").alias("node"), F.struct("split", "run").alias("next"), F.col("at").alias("entry"))
+    steps = ends.join(found.select("file", "at", "split", "run"), ["file", "at"]).select(
+        "file", F.struct("s", "r").alias("node"), F.struct("split", "run").alias("next"), F.col("at").alias("entry")
+    )
     steps = cut_lineage(steps)
     entries = steps.select("file", F.col("node").alias("from"), F.col("next").alias("node"), "entry")
     reached = cut_lineage(runs.where("begin = 0").select("file", F.struct("split", "run").alias("node")))
@@ -132,30 +147,38 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     A file that does not begin with a record has none; a record cut off by the
     end of its file keeps the bytes there are.
     """
-    text = spark.read.option("lineSep", MAGIC).text(folder).select("_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary").alias("value"))
+    text = spark.read.option("lineSep", MAGIC).text(folder)
+    text = text.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary").alias("value"))
     work = new_work_dir(spark, "archives")
-    schema = "file string, split long, run long, at long, size long, next long, head string, body binary"
+    schema = "file string, split long, run long, at long, size long, next long, head binary, body binary"
     text.mapInArrow(_candidates, schema).write.option("compression", "zstd").parquet(work)
     pieces = spark.read.parquet(work)
     splits = pieces.groupBy("file", "split").agg(F.sum("size").alias("bytes"))
-    before = F.coalesce(F.sum("bytes").over(Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("bytes").over(earlier), F.lit(0))
     # One row per split of a file: small enough for every task.
     starts = F.broadcast(splits.select("file", "split", before.alias("start")))
-    placed = pieces.join(starts, ["file", "split"]).where("run >= 0").withColumns({"at": F.col("start") + F.col("at"), "next": F.col("start") + F.col("next")})
+    placed = pieces.join(starts, ["file", "split"]).where("run >= 0")
+    placed = placed.withColumns({c: F.col("start") + F.col(c) for c in ("at", "next")})
     reached = cut_lineage(_reached_runs(cut_lineage(placed.select("file", "split", "run", "at", "next"))))
-    known = placed.join(reached, ["file", "split", "run"], "left").withColumn("is_record", F.coalesce(F.col("at") >= F.col("entry"), F.lit(False)))
+    known = placed.join(reached, ["file", "split", "run"], "left")
+    known = known.withColumn("is_record", F.coalesce(F.col("at") >= F.col("entry"), F.lit(False)))
     records = known.where("is_record and head is not null")
     wanted = F.col("next") - F.col("at") - len(MAGIC) - F.octet_length("head") - 8
     whole = F.octet_length("body") >= wanted
     cut = lambda body: F.substring(body, F.lit(1), wanted.cast("int"))
     # Magic lines inside a payload split it; its parts lie between the record and its successor.
     broken = records.where(~whole).select("file", "at", "next", "head", "body")
-    parts = known.where("not is_record").select(F.col("file").alias("of"), F.col("at").alias("place"), F.when(F.col("head").isNull(), F.col("body")).otherwise(F.concat(F.col("head").cast("binary"), F.lit(b"\r\n\r\n"), F.col("body"))).alias("part"))
+    content = F.when(F.col("head").isNull(), F.col("body")).otherwise(F.concat("head", F.lit(b"\r\n\r\n"), "body"))
+    parts = known.where("not is_record").select(F.col("file").alias("of"), F.col("at").alias("place"), content.alias("part"))
     inside = (F.col("file") == F.col("of")) & (F.col("place") > F.col("at")) & (F.col("place") < F.col("next"))
-    joined = broken.join(parts, inside, "left").groupBy("file", "at", "next", "head").agg(F.first("body").alias("body"), F.array_sort(F.collect_list(F.struct("place", "part"))).alias("parts"))
-    mended = F.aggregate("parts", F.col("body"), lambda done, x: F.when(x["place"].isNull(), done).otherwise(F.concat(done, F.lit(MAGIC.encode()), x["part"])))
+    joined = broken.join(parts, inside, "left").groupBy("file", "at", "next", "head")
+    joined = joined.agg(F.first("body").alias("body"), F.array_sort(F.collect_list(F.struct("place", "part"))).alias("parts"))
+    add = lambda done, x: F.when(x["place"].isNull(), done).otherwise(F.concat(done, F.lit(MAGIC.encode()), x["part"]))
+    mended = F.aggregate("parts", F.col("body"), add)
     restored = joined.select("file", "at", "next", "head", mended.alias("body"))
-    return records.where(whole).select("file", "at", "next", "head", "body").unionByName(restored).select("file", "at", "head", cut(F.col("body")).alias("block"))
+    complete = records.where(whole).select("file", "at", "next", "head", "body").unionByName(restored)
+    return complete.select("file", "at", F.col("head").cast("string").alias("head"), cut(F.col("body")).alias("block"))
 
 
 def header(head: Column, name: str) -> Column:
