@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from stagehand.llm.text import alphanumeric, combine, find_words, text_slices
 
 WIDTH = 13
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 2 << 20
 
 HITS = T.ArrayType(
     T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()), T.StructField("item", T.StringType())])
