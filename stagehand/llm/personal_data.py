@@ -78,12 +78,44 @@ class Kind:
 
 
 KINDS = [
-    Kind("email", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", lambda m: F.lit(True), 0.8, "mail|contact|write"),
-    Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", lambda m: m.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"), 0.6, r"\bip\b|address|host|server"),
+    Kind(
+        "email",
+        rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+        lambda m: F.lit(True),
+        0.8,
+        "mail|contact|write",
+    ),
+    Kind(
+        "ip",
+        r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
+        lambda m: m.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"),
+        0.6,
+        r"\bip\b|address|host|server",
+    ),
     Kind("card", "[0-9](?:[ -]?[0-9])++", _passes_luhn, 0.8, "card|visa|credit|payment"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda m: F.length(_digits(m)).between(8, 15), 0.7, "phone|call|tel|mobile|fax"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", _passes_mod_97, 0.9, "iban|account|bank"),
-    Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda m: ~m.rlike("^(?:000|666|9)|-00-|-0000$"), 0.4, "ssn|social|security|identity", certain=False),
+    Kind(
+        "iban",
+        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+        _passes_mod_97,
+        0.9,
+        "iban|account|bank",
+    ),
+    Kind(
+        "national_id",
+        r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
+        lambda m: ~m.rlike("^(?:000|666|9)|-00-|-0000$"),
+        0.4,
+        "ssn|social|security|identity",
+        certain=False,
+    ),
+    Kind(
+        "credential",
+        r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}(?![A-Za-z0-9])|(?i:password|passwd|token|secret|api_?key) ?[=:] ?[\"']?[A-Za-z0-9+/_.-]{8,}+)",
+        lambda m: m.rlike("[0-9]"),
+        0.8,
+        "login|access|aws|auth",
+    ),
 ]
 
 
