@@ -37,7 +37,7 @@ NGRAM = 5
 LIGHT = 9
 #: Members of a near-copy group that are compared at once.
 BLOCK = 256
-#: Up to so many documents, the keys of those with shared n-grams are sent to every task.
+#: Up to so many texts that can have a partner, their keys are sent to every task.
 BROADCAST_ROWS = 1_000_000
 
 _U64 = np.uint64
@@ -98,19 +98,19 @@ def _light_keys(hashes: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _describe(docs: DataFrame, keep: list[str], width: int) -> DataFrame:
-    """``row`` (the columns ``keep``), the set's size ``n`` and key ``set``, and the ``light`` keys of small sets."""
-    rows = docs.select(F.struct(*keep).alias("row"), "text")
+    """``row`` (the columns ``keep``), ``text_key``, the set's size ``n`` and key ``set``, and the ``light`` keys of small sets."""
+    rows = docs.select(F.struct(*keep).alias("row"), F.xxhash64("text").alias("text_key"), "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for hashes, cuts in _ngram_sets(batch.column(1), width):
+            for hashes, cuts in _ngram_sets(batch.column(2), width):
                 n = np.diff(cuts)
-                columns = [batch.column(0).slice(at, len(n)), pa.array(n.astype(np.int32)), _signed(_set_keys(hashes, cuts)), _lists(*_light_keys(hashes, cuts))]
-                yield pa.RecordBatch.from_arrays(columns, names=["row", "n", "set", "light"])
+                columns = [*(c.slice(at, len(n)) for c in batch.columns[:2]), pa.array(n.astype(np.int32)), _signed(_set_keys(hashes, cuts)), _lists(*_light_keys(hashes, cuts))]
+                yield pa.RecordBatch.from_arrays(columns, names=["row", "text_key", "n", "set", "light"])
                 at += len(n)
 
-    return rows.mapInArrow(run, T.StructType([rows.schema["row"], *T.StructType.fromDDL("n int, set long, light array<long>")]))
+    return rows.mapInArrow(run, T.StructType([rows.schema["row"], *T.StructType.fromDDL("text_key long, n int, set long, light array<long>")]))
 
 
 def _light_links(sets: DataFrame) -> DataFrame:
@@ -174,28 +174,24 @@ def _shared_low_ngrams(docs: DataFrame, width: int) -> DataFrame:
 
 def _candidates(docs: DataFrame, sets: DataFrame, width: int) -> DataFrame:
     """``set``, ``n`` and ``ngrams`` of the heavy sets that can have a partner."""
-    spark = docs.sparkSession
     shared = _shared_low_ngrams(docs, width).groupBy("set").agg(F.sum("shared").alias("shared"))
-    sizes = sets.where(F.col("n") > LIGHT - 2).groupBy("set").agg(F.first("n").alias("n"))
-    wanted = cut_lineage(sizes.join(shared, "set").where("100 * shared >= 8 * n + 10").select("set"))
-    few = wanted.count() <= BROADCAST_ROWS
-    keys = spark.sparkContext.broadcast(np.sort(np.array([r.set for r in wanted.collect()], dtype=np.int64)) if few else None)
+    # One text stands for all documents with its set.
+    texts = sets.where(F.col("n") > LIGHT - 2).groupBy("set").agg(F.first("n").alias("n"), F.min("text_key").alias("text_key"))
+    wanted = cut_lineage(texts.join(shared, "set").where("100 * shared >= 8 * n + 10").select("text_key").distinct())
+    if wanted.count() <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for hashes, cuts in _ngram_sets(batch.column(0), width):
-                found, first = np.unique(_set_keys(hashes, cuts).view(np.int64), return_index=True)
-                if keys.value is not None:
-                    first = first[np.isin(found, keys.value, assume_unique=True)]
+                keys, first = np.unique(_set_keys(hashes, cuts), return_index=True)
                 n = np.diff(cuts)[first]
                 ends = np.concatenate(([0], np.cumsum(n)))
                 grams = hashes[np.arange(ends[-1]) - np.repeat(ends[:-1] - cuts[first], n)]
-                columns = [_signed(_set_keys(hashes, cuts)[first]), pa.array(n.astype(np.int32)), _lists(grams, ends)]
-                yield pa.RecordBatch.from_arrays(columns, names=["set", "n", "ngrams"])
+                yield pa.RecordBatch.from_arrays([_signed(keys), pa.array(n.astype(np.int32)), _lists(grams, ends)], names=["set", "n", "ngrams"])
 
-    found = docs.select("text").mapInArrow(run, "set long, n int, ngrams array<long>")
-    found = found if few else found.join(wanted, "set", "left_semi")
-    return found.groupBy("set").agg(F.first("n").alias("n"), F.first("ngrams").alias("ngrams"))
+    chosen = docs.select("text", F.xxhash64("text").alias("text_key")).join(wanted, "text_key", "left_semi").select("text")
+    return chosen.mapInArrow(run, "set long, n int, ngrams array<long>").groupBy("set").agg(F.first("n").alias("n"), F.first("ngrams").alias("ngrams"))
 
 
 def _inverted_lists(candidates: DataFrame) -> DataFrame:
