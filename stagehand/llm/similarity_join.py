@@ -100,17 +100,19 @@ def _light_keys(hashes: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.nd
 def _describe(docs: DataFrame, keep: list[str], width: int) -> DataFrame:
     """``row`` (the columns ``keep``), ``text_key``, the set's size ``n`` and key ``set``, and the ``light`` keys of small sets."""
     rows = docs.select(F.struct(*keep).alias("row"), F.xxhash64("text").alias("text_key"), "text")
+    schema = T.StructType([rows.schema["row"], *T.StructType.fromDDL("text_key long, n int, set long, light array<long>")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
             for hashes, cuts in _ngram_sets(batch.column(2), width):
                 n = np.diff(cuts)
-                columns = [*(c.slice(at, len(n)) for c in batch.columns[:2]), pa.array(n.astype(np.int32)), _signed(_set_keys(hashes, cuts)), _lists(*_light_keys(hashes, cuts))]
-                yield pa.RecordBatch.from_arrays(columns, names=["row", "text_key", "n", "set", "light"])
+                told = [pa.array(n.astype(np.int32)), _signed(_set_keys(hashes, cuts)), _lists(*_light_keys(hashes, cuts))]
+                columns = [*(c.slice(at, len(n)) for c in batch.columns[:2]), *told]
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
                 at += len(n)
 
-    return rows.mapInArrow(run, T.StructType([rows.schema["row"], *T.StructType.fromDDL("text_key long, n int, set long, light array<long>")]))
+    return rows.mapInArrow(run, schema)
 
 
 def _light_links(sets: DataFrame) -> DataFrame:
@@ -152,7 +154,8 @@ def _shared_low_ngrams(docs: DataFrame, width: int) -> DataFrame:
                 found, times = np.unique(sets[~alone], return_counts=True)
                 one = pa.array(np.ones(first.sum(), np.int32))
                 yield pa.RecordBatch.from_arrays([_signed(grams[first]), _signed(np.where(alone, sets, _U64(0))[first]), one], names=names)
-                yield pa.RecordBatch.from_arrays([pa.nulls(len(found), pa.int64()), _signed(found), pa.array(times.astype(np.int32))], names=names)
+                counted = [pa.nulls(len(found), pa.int64()), _signed(found), pa.array(times.astype(np.int32))]
+                yield pa.RecordBatch.from_arrays(counted, names=names)
 
     def shared_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The set of each entry whose n-gram another entry has too."""
@@ -168,8 +171,8 @@ def _shared_low_ngrams(docs: DataFrame, width: int) -> DataFrame:
 
     listed = docs.select("text").mapInArrow(low, "ngram long, set long, shared int")
     known = listed.where("ngram is null").select("set", "shared")
-    counted = listed.where("ngram is not null").select("ngram", "set").repartition("ngram").mapInArrow(shared_entries, "set long, shared int")
-    return known.unionByName(counted)
+    others = listed.where("ngram is not null").select("ngram", "set").repartition("ngram")
+    return known.unionByName(others.mapInArrow(shared_entries, "set long, shared int"))
 
 
 def _candidates(docs: DataFrame, sets: DataFrame, width: int) -> DataFrame:
@@ -188,10 +191,12 @@ def _candidates(docs: DataFrame, sets: DataFrame, width: int) -> DataFrame:
                 n = np.diff(cuts)[first]
                 ends = np.concatenate(([0], np.cumsum(n)))
                 grams = hashes[np.arange(ends[-1]) - np.repeat(ends[:-1] - cuts[first], n)]
-                yield pa.RecordBatch.from_arrays([_signed(keys), pa.array(n.astype(np.int32)), _lists(grams, ends)], names=["set", "n", "ngrams"])
+                columns = [_signed(keys), pa.array(n.astype(np.int32)), _lists(grams, ends)]
+                yield pa.RecordBatch.from_arrays(columns, names=["set", "n", "ngrams"])
 
     chosen = docs.select("text", F.xxhash64("text").alias("text_key")).join(wanted, "text_key", "left_semi").select("text")
-    return chosen.mapInArrow(run, "set long, n int, ngrams array<long>").groupBy("set").agg(F.first("n").alias("n"), F.first("ngrams").alias("ngrams"))
+    found = chosen.mapInArrow(run, "set long, n int, ngrams array<long>")
+    return found.groupBy("set").agg(F.first("n").alias("n"), F.first("ngrams").alias("ngrams"))
 
 
 def _inverted_lists(candidates: DataFrame) -> DataFrame:
@@ -203,11 +208,13 @@ def _inverted_lists(candidates: DataFrame) -> DataFrame:
     """
     entries = candidates.select("set", "n", F.explode("ngrams").alias("ngram"))
     counts = entries.groupBy("ngram").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
-    ordered = entries.join(counts, "ngram").groupBy("set", "n").agg(F.sort_array(F.collect_list(F.struct("times", "ngram"))).alias("rarest"))
+    rarest = F.sort_array(F.collect_list(F.struct("times", "ngram")))
+    ordered = entries.join(counts, "ngram").groupBy("set", "n").agg(rarest.alias("rarest"))
     known = F.size("rarest")
+    first = F.slice("rarest", F.lit(1), F.floor(F.col("n") / 5).cast("int") + 1 - F.col("n") + known)
     return (
         ordered.where(100 * known >= 80 * F.col("n"))
-        .select("set", "n", known.alias("known"), F.explode(F.slice("rarest", F.lit(1), F.floor(F.col("n") / 5).cast("int") + 1 - F.col("n") + known)).alias("entry"))
+        .select("set", "n", known.alias("known"), F.explode(first).alias("entry"))
         .select("entry.ngram", "set", "n", "known")
     )
 
@@ -223,9 +230,9 @@ def _star_links(lists: DataFrame, candidates: DataFrame) -> tuple[DataFrame, Dat
     Typical is a set most of whose n-grams occur elsewhere: the original in a
     group of edited copies.
     """
-    centre = F.struct((F.col("known") / F.col("n")).alias("typical"), F.col("set").alias("hub"), F.col("n").alias("hub_n"), F.col("known").alias("hub_known"))
-    stars = lists.join(lists.groupBy("ngram").agg(F.max(centre).alias("c")), "ngram").select("set", "n", "known", "c.*").where("set <> hub").distinct()
-    stars = cut_lineage(stars)
+    hub = [F.col(c).alias(name) for c, name in (("set", "hub"), ("n", "hub_n"), ("known", "hub_known"))]
+    centres = lists.groupBy("ngram").agg(F.max(F.struct((F.col("known") / F.col("n")).alias("typical"), *hub)).alias("c"))
+    stars = cut_lineage(lists.join(centres, "ngram").select("set", "n", "known", "c.*").where("set <> hub").distinct())
     best = (
         stars.where(_can_link(F.col("known"), F.col("n"), F.col("hub_known"), F.col("hub_n")))
         .groupBy("set")
@@ -281,7 +288,8 @@ def _remaining_links(stars: DataFrame, links: DataFrame, candidates: DataFrame)
     open_ = placed.join(areas, "area").join(candidates, "set")
     block = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
     members = open_.select("area", block.alias("block"), "set", "n", "ngrams").toDF("area", "block", "set", "n", "ngrams")
-    queries = open_.where("part <> main").select("area", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "set", "n", "ngrams")
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    queries = open_.where("part <> main").select("area", every.alias("block"), "set", "n", "ngrams")
     return queries.groupBy("area", "block").cogroup(members.groupBy("area", "block")).applyInArrow(_compare, "a long, b long")
 
 
@@ -310,7 +318,8 @@ def link_documents(docs: DataFrame, keep: list[str], width: int = NGRAM) -> Data
     least = first.where("group is not null").groupBy("group").agg(F.min("first").alias("least"))
     found = first.join(least, "group", "left").select("set", F.coalesce("least", "first").alias("component"))
     component = F.when(F.col("n") == 0, F.col("row.doc_id")).otherwise(F.col("component"))
-    return sets.join(found, "set", "left").select(F.struct(*(F.col("row")[c].alias(c) for c in keep)).alias("row"), "n", "set", component.alias("component"))
+    row = F.struct(*(F.col("row")[c].alias(c) for c in keep))
+    return sets.join(found, "set", "left").select(row.alias("row"), "n", "set", component.alias("component"))
 
 
 def one_of_each_group(docs: DataFrame, width: int = NGRAM) -> DataFrame:
@@ -324,4 +333,5 @@ def one_of_each_group(docs: DataFrame, width: int = NGRAM) -> DataFrame:
     rest = docs.join(gone, "doc_id", "left_anti")
     order = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(0))
     blank = F.coalesce(F.btrim("text", F.lit(" \t\n\x0b\x0c\r")), F.lit("")) == ""
-    return rest.select(F.struct(*docs.columns).alias("row"), blank.alias("blank"), F.row_number().over(order).alias("place")).where("blank or place = 1").select("row.*")
+    placed = rest.select(F.struct(*docs.columns).alias("row"), blank.alias("blank"), F.row_number().over(order).alias("place"))
+    return placed.where("blank or place = 1").select("row.*")
