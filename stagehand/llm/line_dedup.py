@@ -21,13 +21,13 @@ LOG_SIZE = 10
 
 
 def _lines(docs: DataFrame, site: str) -> DataFrame:
-    """One row per line with a word: its document, position, site and 96-bit key."""
+    """One row per line with a letter or digit of any script: its document, position, site and 96-bit key."""
     line = F.lower(F.regexp_replace(F.btrim("line"), r"\s+", " "))
     return (
         docs.select(
             "doc_id", F.xxhash64("text").alias("text_key"), F.col(site).alias("site"), F.posexplode(F.split("text", "\n")).alias("at", "line")
         )
-        .where(F.col("line").rlike(r"\w"))
+        .where(F.col("line").rlike(r"[\p{L}\p{N}]"))
         .select("doc_id", "text_key", "site", "at", F.struct(F.xxhash64(line).alias("a"), F.hash(line).alias("b")).alias("key"))
     )
 

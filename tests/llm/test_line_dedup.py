@@ -30,6 +30,13 @@ def test_matches_a_plain_count_of_sites(spark):
     assert {r.doc_id: r.text for r in line_dedup.deduplicated(docs).collect()} == expected
 
 
+def test_every_script_counts(spark):
+    notices = ["Все права защищены", "版权所有", "٢٠٢٤"]
+    rows = [(i, "\n".join([*notices, "* * *"]), site) for i, site in enumerate("abc")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r.doc_id: r.text for r in line_dedup.deduplicated(docs).collect()} == {0: rows[0][1], 1: "* * *", 2: "* * *"}
+
+
 def test_many_sites_are_counted_near_any_threshold(spark):
     rows = [(k * 1000 + i, f"line {k}", f"site {i}") for k in (48, 49, 50, 51, 52, 200) for i in range(k)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
