@@ -22,7 +22,7 @@ LOG_SIZE = 10
 
 def _lines(docs: DataFrame, site: str) -> DataFrame:
     """One row per line with a letter or digit of any script: its document, position, site and 96-bit key."""
-    line = F.lower(F.regexp_replace(F.btrim("line"), r"\s+", " "))
+    line = F.lower(F.btrim(F.regexp_replace("line", r"\s+", " ")))
     return (
         docs.select(
             "doc_id", F.xxhash64("text").alias("text_key"), F.col(site).alias("site"), F.posexplode(F.split("text", "\n")).alias("at", "line")
@@ -53,7 +53,7 @@ def widespread_lines(docs: DataFrame, site: str = "source", least_sites: int = L
 def without_boilerplate(docs: DataFrame, site: str = "source", least_sites: int = LEAST_SITES) -> DataFrame:
     """``row`` (a struct of all columns of ``docs``), ``text`` without boilerplate lines and ``removed``, their positions.
 
-    Lines are compared in lower case and with single blanks; lines without a
+    Lines are compared in lower case, with single blanks and none at their ends; lines without a
     letter or digit always stay. A NULL text stays NULL, a NULL site counts as
     none. The first occurrence is the one with the smallest document id (NULL
     first) and position; repeated rows of that document all keep it. A text that

@@ -9,7 +9,7 @@ from stagehand.llm import line_dedup
 
 
 def key(line):
-    return re.sub(r"\s+", " ", line.strip(" ")).lower()
+    return re.sub(r"\s+", " ", line.strip()).lower()
 
 
 def test_matches_a_plain_count_of_sites(spark):
@@ -37,6 +37,12 @@ def test_every_script_counts(spark):
     assert {r.doc_id: r.text for r in line_dedup.deduplicated(docs).collect()} == {0: rows[0][1], 1: "* * *", 2: "* * *"}
 
 
+def test_white_space_at_the_ends_does_not_count(spark):
+    rows = [(i, f"{line}\nown {i}", site) for i, (line, site) in enumerate(zip(["All rights reserved", "All rights reserved\r", "\tAll rights reserved"], "abc"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r.doc_id: r.text for r in line_dedup.deduplicated(docs).collect()} == {0: rows[0][1], 1: "own 1", 2: "own 2"}
+
+
 def test_many_sites_are_counted_near_any_threshold(spark):
     rows = [(k * 1000 + i, f"line {k}", f"site {i}") for k in (48, 49, 50, 51, 52, 200) for i in range(k)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
