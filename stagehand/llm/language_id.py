@@ -3,8 +3,8 @@
 The model holds log frequencies per language of the commonest words and of
 character n-grams of 4 down to 1 letters. A known word scores by its own
 frequency; an unknown one backs off to the longest n-grams that are known.
-Counting runs in Spark over a sample of labelled documents whose size is a
-parameter; the model's size is bounded by ``WORDS`` and ``GRAMS`` per language.
+Counting runs in Spark over a sample of the labelled documents of each language,
+whose size is a parameter, so that rare languages are learned too; the model's size is bounded by ``WORDS`` and ``GRAMS`` per language.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from stagehand.llm.text import text_lists
 
-#: Labelled documents the model is fitted on, about; all of them if there are fewer.
+#: Labelled documents of each language the model is fitted on, about; all of them if there are fewer.
 FIT_ROWS = 10_000
 WORDS = 20_000
 GRAMS = 5_000
@@ -37,6 +37,13 @@ def sample(rows: DataFrame, about: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 20)) < int(share * (1 << 20)))
 
 
+def _sample_of_each_language(rows: DataFrame, about: int) -> DataFrame:
+    """A repeatable sample of about ``about`` rows of each ``lang``; languages with fewer rows are whole."""
+    shares = rows.groupBy("lang").agg(F.least(F.lit(1.0), about / F.count(F.lit(1))).alias("share"))
+    place = F.pmod(F.xxhash64("doc_id", "text", F.lit("sample")), F.lit(1 << 20))
+    return rows.join(F.broadcast(shares), "lang").where(place < F.col("share") * (1 << 20))
+
+
 class Languages:
     """Log frequencies per language of words and n-grams."""
 
@@ -93,8 +100,8 @@ class Languages:
 
 
 def fit(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> Languages:
-    """Learn from ``text`` and ``lang`` of about ``fit_rows`` documents; rows without either are left out."""
-    rows = sample(labelled.where("text is not null and lang is not null"), fit_rows)
+    """Learn from ``text`` and ``lang`` of about ``fit_rows`` documents of each language; rows without either are left out."""
+    rows = _sample_of_each_language(labelled.where("text is not null and lang is not null"), fit_rows)
     words = rows.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("text")).groupBy("lang", "text").count()
     grams = words.select(
         "lang",

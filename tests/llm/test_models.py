@@ -30,6 +30,15 @@ def test_languages_of_unseen_documents(spark, odd_docs, no_docs):
     assert {r.lang for r in language_id.predict(odd_docs, empty, ["doc_id"]).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark):
+    draw = random.Random(7)
+    langs = ["aa"] * 4000 + ["bb"] * 5
+    docs = spark.createDataFrame([(i, text(lang, draw), lang) for i, lang in enumerate(langs)], "doc_id long, text string, lang string")
+    model = language_id.fit(docs, fit_rows=50)
+    assert model.names == ["aa", "bb"]
+    assert np.mean([model.predict(text(lang, draw))[0] == lang for lang in SYLLABLES for _ in range(50)]) > 0.97
+
+
 def test_quality_of_unseen_documents(spark, odd_docs, no_docs):
     draw = random.Random(6)
     spoil = [lambda t: t, lambda t: t, lambda t: t.upper() + "!!", lambda t: t.replace(" ", " | "), lambda t: t.replace(" ", "$$ ")]
