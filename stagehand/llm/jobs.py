@@ -20,6 +20,7 @@ from stagehand.llm import (
     personal_data,
     quality_model,
     quality_rules,
+    sentence_pieces,
     similarity_join,
     token_files,
     warc,
@@ -28,6 +29,7 @@ from stagehand.session import new_work_dir, read_table, ship_package
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def read_vocabulary(name: str, folder: str | None = None) -> str:
@@ -36,6 +38,12 @@ def read_vocabulary(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def read_model(name: str, folder: str | None = None) -> bytes:
+    """A binary tokenizer file in ``folder`` (default: the folder TOKENIZER_DIR names)."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def held_out() -> Column:
     """The fifth of the documents that no model learns from: crc32 of the id as text is divisible by 5."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
@@ -60,6 +68,19 @@ def encode_decode_documents(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def sentence_piece_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """SentencePiece ids of every document and the text they decode to, as counts and SHA-256 digests."""
+    ship_package(spark)
+    model = read_model(PIECE_MODEL)
+    encoded = sentence_pieces.encode(read_table(spark, tables, "documents"), model, ["doc_id"])
+    return sentence_pieces.decode(encoded, model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of each document are benchmark passages, and of which items."""
     ship_package(spark)
