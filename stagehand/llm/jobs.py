@@ -24,6 +24,7 @@ from stagehand.llm import (
     similarity_join,
     token_files,
     warc,
+    whitening,
 )
 from stagehand.session import new_work_dir, read_table, ship_package
 
@@ -178,3 +179,21 @@ def archive_pages(spark: SparkSession, tables: str) -> DataFrame:
         "record_type",
         F.nullif(named("WARC-Refers-To"), F.lit("")).cast(pages.schema["page_id"].dataType).alias("refers_to"),
     )
+
+
+def whiten_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The first four whitened components of every embedding, with the figures of the fit."""
+    ship_package(spark)
+    vectors = read_table(spark, tables, "embeddings")
+    model = whitening.fit(vectors)
+    of_fit = lambda value: F.lit(None if model is None else value(model))
+    shares = F.array(*(F.lit(float(x)) for x in ([] if model is None else model.explained)))
+    return whitening.transform(vectors, model, ["vec_id"]).select(
+        "vec_id",
+        "component",
+        of_fit(lambda m: m.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.get(shares, F.col("component") - 1).cast("double").alias("explained"),
+        of_fit(lambda m: m.identity_error).cast("double").alias("identity_error"),
+    )
