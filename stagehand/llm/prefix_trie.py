@@ -162,6 +162,7 @@ def _longs(names: list[str]) -> str:
 def rank(stretches: DataFrame) -> DataFrame:
     """``stretches`` with sums up to the end of the tour instead of their own."""
     ranked = cut_lineage(stretches)
+    parts = ranked.rdd.getNumPartitions()
     while not ranked.where("next_step is not null").isEmpty():
         ahead = ranked.select(
             F.col("conv_id").alias("next_conv_id"),
@@ -170,7 +171,8 @@ def rank(stretches: DataFrame) -> DataFrame:
         )
         moved = ranked.where("next_step is not null").join(ahead, ["next_conv_id", "next_step"])
         further = moved.select("block", "conv_id", "step", "ahead.next_conv_id", "ahead.next_step", *((F.col(c) + F.col(f"ahead.{c}")).alias(c) for c in PASSED))
-        ranked = cut_lineage(ranked.where("next_step is null").unionByName(further))
+        # Without the limit every round would add the join's partitions to those there are.
+        ranked = cut_lineage(ranked.where("next_step is null").unionByName(further).coalesce(parts))
     return ranked
 
 
