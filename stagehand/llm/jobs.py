@@ -74,7 +74,7 @@ def sentence_piece_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     ship_package(spark)
     model = read_model(PIECE_MODEL)
     encoded = sentence_pieces.encode(read_table(spark, tables, "documents"), model, ["doc_id"])
-    return sentence_pieces.decode(encoded, model).select(
+    return sentence_pieces.decode(encoded.select("doc_id", "ids"), model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

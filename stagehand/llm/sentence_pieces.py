@@ -20,9 +20,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from stagehand.llm.text import SLICE_BYTES, row_slices, text_lists
+from stagehand.llm.text import row_slices
 
 BLANK = "▁"  #: The visible character that stands for a blank in pieces.
+#: Text bytes encoded and ids decoded at once; each takes some hundred bytes of a worker's memory.
+AT_ONCE = 1 << 20
 
 # Kinds of pieces in a model file.
 _NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _UNUSED, _BYTE = range(1, 7)
@@ -205,10 +207,13 @@ def encode(docs: DataFrame, model: bytes, keep: list[str], text: str = "text") -
     names = [*keep, "ids", "starts", "ends"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_lists(batches, len(keep)):
-            ids, starts, ends = map(list, zip(*_encoder(shared.value).encode(texts), strict=True))
-            sizes = np.array([len(x) for x in ids])
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *(_lists(x, sizes) for x in (ids, starts, ends))], names=names)
+        for whole in batches:
+            sizes = pc.binary_length(whole.column(len(keep))).fill_null(0).to_numpy(zero_copy_only=False)
+            for batch in row_slices(whole, sizes, AT_ONCE):
+                texts = [t or "" for t in batch.column(len(keep)).to_pylist()]
+                ids, starts, ends = map(list, zip(*_encoder(shared.value).encode(texts), strict=True))
+                counts = np.array([len(x) for x in ids])
+                yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *(_lists(x, counts) for x in (ids, starts, ends))], names=names)
 
     lists = [T.StructField(n, T.ArrayType(T.IntegerType())) for n in names[len(keep) :]]
     return docs.select(*keep, text).mapInArrow(run, T.StructType([*(docs.schema[c] for c in keep), *lists]))
@@ -222,7 +227,7 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             sizes = pc.fill_null(pc.list_value_length(whole.column(at)), 0).to_numpy(zero_copy_only=False)
-            for batch in row_slices(whole, sizes, SLICE_BYTES // 4):
+            for batch in row_slices(whole, sizes, AT_ONCE):
                 lists = batch.column(at)
                 cuts = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
                 texts = [_encoder(shared.value).decode(x) for x in np.split(lists.flatten().to_numpy(), cuts[:-1])] if len(cuts) else []
