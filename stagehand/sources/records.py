@@ -103,27 +103,66 @@ def records_to_table(
     return fields.select(*keep, *cols)
 
 
-def _column_type(variant_type: str) -> T.DataType:
-    """Column type for a variant's type text: whole numbers are long, others double, only-null is string."""
-    ddl = re.sub(r"DECIMAL\(\d+,\s*\d+\)", "DOUBLE", variant_type)
-    ddl = ddl.replace("OBJECT<", "STRUCT<").replace("VOID", "STRING")
+def _value_type(variant_type: str) -> T.DataType:
+    """Type for a variant's type text: whole numbers are long, others double, only-null is void."""
+    ddl = re.sub(r"DECIMAL\(\d+,\s*\d+\)", "DOUBLE", variant_type).replace("OBJECT<", "STRUCT<")
     return T.DataType.fromDDL(re.sub(r"\b(TINYINT|SMALLINT|INT)\b", "BIGINT", ddl))
 
 
-def record_schema(df: DataFrame, record_col: str = "record", known: T.StructType = MILESTONE_SCHEMA, reserved: tuple[str, ...] = ("request_id", "seq")) -> T.StructType:
-    """``known`` and a column for every other top-level field in the records.
+def _storable(dtype: T.DataType) -> T.DataType:
+    """The type of a column for these values; where all were null, text."""
+    if isinstance(dtype, T.StructType):
+        return T.StructType([T.StructField(f.name, _storable(f.dataType)) for f in dtype])
+    if isinstance(dtype, T.ArrayType):
+        return T.ArrayType(_storable(dtype.elementType))
+    return T.StringType() if isinstance(dtype, T.NullType) else dtype
+
+
+def merge_types(a: T.DataType, b: T.DataType) -> T.DataType:
+    """The narrowest type that holds values of both; in any order and grouping the result is the same."""
+    if a == b or isinstance(b, T.NullType):
+        return a
+    if isinstance(a, T.NullType):
+        return b
+    if isinstance(a, T.NumericType) and isinstance(b, T.NumericType):
+        return T.DoubleType()
+    if isinstance(a, T.ArrayType) and isinstance(b, T.ArrayType):
+        return T.ArrayType(merge_types(a.elementType, b.elementType))
+    if isinstance(a, T.StructType) and isinstance(b, T.StructType):
+        types = {f.name: f.dataType for f in a}
+        for f in b:
+            types[f.name] = merge_types(types.get(f.name, T.NullType()), f.dataType)
+        return T.StructType([T.StructField(n, types[n]) for n in sorted(types)])
+    return T.VariantType()
+
+
+def record_fields(df: DataFrame, record_col: str = "record", known: T.StructType = MILESTONE_SCHEMA) -> dict[str, T.DataType]:
+    """The top-level fields of the records that ``known`` lacks, with the type that holds all their values.
 
     The types are merged in a distributed aggregate; one row per new field
-    reaches the driver. A field named like a reserved or an earlier column (in
-    any case) is stored as ``record_<name>``.
+    reaches the driver.
     """
     fields = df.select(F.explode(parse_record_map(F.col(record_col))).alias("name", "value"))
-    new = fields.where(~F.col("name").isin(known.names)).groupBy("name").agg(F.schema_of_variant_agg("value").alias("type")).orderBy("name").collect()
+    new = fields.where(~F.col("name").isin(known.names)).groupBy("name").agg(F.schema_of_variant_agg("value").alias("type")).collect()
+    return {r["name"]: _value_type(r["type"]) for r in new}
+
+
+def schema_for(fields: dict[str, T.DataType], known: T.StructType = MILESTONE_SCHEMA, reserved: tuple[str, ...] = ("request_id", "seq")) -> T.StructType:
+    """``known`` and a column for each of ``fields``, in the order of their names.
+
+    A field named like a reserved or an earlier column (in any case) is stored
+    as ``record_<name>``; the column's metadata keeps the field's own name.
+    """
     found, taken = list(known.fields), {n.lower() for n in [*known.names, *reserved]}
-    for r in new:
-        name = r["name"]
+    for field in sorted(fields):
+        name = field
         while name.lower() in taken:
             name = f"record_{name}"
         taken.add(name.lower())
-        found.append(T.StructField(name, _column_type(r["type"]), metadata={"field": r["name"]}))
+        found.append(T.StructField(name, _storable(fields[field]), metadata={"field": field}))
     return T.StructType(found)
+
+
+def record_schema(df: DataFrame, record_col: str = "record", known: T.StructType = MILESTONE_SCHEMA, reserved: tuple[str, ...] = ("request_id", "seq")) -> T.StructType:
+    """``known`` and a column for every other top-level field in the records."""
+    return schema_for(record_fields(df, record_col, known), known, reserved)
