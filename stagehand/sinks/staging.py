@@ -16,10 +16,13 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from stagehand.functions.metrics import col
 from stagehand.operators.revisions import latest_by_key
 from stagehand.sinks import fs
-from stagehand.sources.database import JdbcDatabase
+from stagehand.sinks.reports import to_json_text
+from stagehand.sources.database import FolderDatabase, JdbcDatabase
 
 
 class StagingError(RuntimeError):
@@ -122,6 +125,26 @@ class StagingArea:
             self._written.remove(path)
 
 
+def relational(df: DataFrame) -> DataFrame:
+    """``df`` with nested columns as JSON text, absent members null, since relational tables hold plain values only."""
+    nested = (T.StructType, T.ArrayType, T.MapType, T.VariantType)
+    return df.select(*(to_json_text(col(f.name)).alias(f.name) if isinstance(f.dataType, nested) else col(f.name) for f in df.schema))
+
+
+@dataclass
+class FolderStagingDatabase(StagingArea):
+    """A relational staging database kept in a folder, for development and tests where no database runs."""
+
+    def check_database(self, source: FolderDatabase) -> None:
+        """Refuse to stage a database into itself."""
+        if _plain(source.root) == _plain(self.root):
+            raise StagingError("source and staging are the same database")
+
+    def overwrite(self, name: str, df: DataFrame, version: int | None = None, from_itself: bool = False) -> int:
+        """Replace table ``name``; its readers see the old table until the new one is whole."""
+        return super().overwrite(name, relational(df), version, from_itself)
+
+
 @dataclass
 class DatabaseStaging:
     """Staging tables in a database schema; takes the place of a ``StagingArea`` as a load's target."""
@@ -140,7 +163,7 @@ class DatabaseStaging:
     def overwrite(self, name: str, df: DataFrame) -> int:
         """Replace table ``name`` with ``df`` (schema and rows); returns rows written."""
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        self.database.write_overwrite(df.observe(obs, F.count(F.lit(1)).alias("rows")), name, schema=self.schema)
+        self.database.write_overwrite(relational(df).observe(obs, F.count(F.lit(1)).alias("rows")), name, schema=self.schema)
         return int(obs.get["rows"])
 
 
