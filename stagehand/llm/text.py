@@ -89,6 +89,14 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> _U64(32))
 
 
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hash of each run of bytes ``data[start:end]``."""
+    up, down = _power_tables(len(data) + 1)
+    total = np.zeros(len(data) + 1, dtype=_U64)
+    np.cumsum((data.astype(_U64) + _U64(1)) * up[: len(data)], out=total[1:])
+    return mix((total[end] - total[start]) * down[start])
+
+
 def find_words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray, lower: bool = True) -> Words:
     """Words of the texts ``data[offsets[i]:offsets[i + 1]]``; words never span two texts."""
     if lower:
@@ -104,11 +112,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray, lower
     before = borders[borders > 0] - 1
     ends[before] = inside[1:-1][before]
     end = np.flatnonzero(ends) + 1
-    up, down = _power_tables(n + 1)
-    total = np.zeros(n + 1, dtype=_U64)
-    np.cumsum((data.astype(_U64) + _U64(1)) * up[:n], out=total[1:])
-    hashed = mix((total[end] - total[start]) * down[start])
-    return Words(data, start, end, np.searchsorted(start, offsets), hashed)
+    return Words(data, start, end, np.searchsorted(start, offsets), span_hashes(data, start, end))
 
 
 def combine(hashes: np.ndarray, width: int) -> np.ndarray:

@@ -12,6 +12,7 @@ ids and lengths, the control bytes and the data bytes of up to ``BLOCK_IDS`` ids
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
 from itertools import chain
@@ -24,12 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 
-from stagehand.llm.text import SLICE_BYTES, row_slices
+from stagehand.llm.text import SLICE_BYTES, row_slices, span_hashes
+from stagehand.session import new_work_dir
+from stagehand.sinks import fs
 
 #: Ids of whole documents per block; a longer document is a block of its own.
 BLOCK_IDS = 1 << 20
 #: Distinct text pieces a worker keeps the ids of; bounds its memory, not the result.
-KEPT_PIECES = 400_000
+KEPT_PIECES = 2_000_000
 
 _LENGTHS = np.array([[(c >> 2 * k & 3) + 1 for k in range(4)] for c in range(256)], dtype=np.int64)
 
@@ -56,42 +59,72 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
 class PieceEncoder:
     """Encodes texts with a byte-level tokenizer, each distinct piece only once.
 
-    A piece is a stretch of text that begins with a blank between two other
-    characters that are no white space; the tokenizer always splits there.
-    Texts with other blanks or with special tokens are encoded whole.
+    A piece starts at a blank or line break between two other characters that
+    are no white space, or at a sign that follows a letter or digit; the
+    tokenizer always splits there. Texts with other white space than that of
+    ASCII or with special tokens are one piece. Pieces are told apart by 64-bit
+    hashes, so that numpy finds and joins them without a Python object for each.
     """
 
-    _irregular = re.compile(r"\s \S| \s|^\s|\s$|[\x1c-\x1f]")
+    _irregular = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
 
         self._library = Tokenizer.from_str(vocabulary)
         self._special = [t.content for t in self._library.get_added_tokens_decoder().values()]
-        self._kept: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self._library.encode_batch_fast(texts, add_special_tokens=False)]
+        codes = np.arange(256)
+        self._visible = codes > 32
+        self._blank = np.isin(codes, [10, 32])
+        self._alphanumeric = np.isin(codes, [*range(48, 58), *range(65, 91), *range(97, 123)])
+        self._sign = self._visible & (codes < 127) & ~self._alphanumeric & (codes != 39)  # an apostrophe may join
+        self._forget()
+
+    def _forget(self) -> None:
+        self._hashes, self._first, self._count = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self._ids = np.zeros(0, "<u4")
+
+    def _starts(self, texts: list[str], data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The first byte of every piece."""
+        before, here, after = (np.zeros(len(data), np.uint8) for _ in range(3))
+        here[:], before[1:], after[:-1] = data, data[:-1], data[1:]
+        starts = self._blank[here] & self._visible[before] & self._visible[after] | self._sign[here] & self._alphanumeric[before]
+        for i, text in enumerate(texts):
+            if self._irregular.search(text) or any(s in text for s in self._special):
+                starts[offsets[i] : offsets[i + 1]] = False
+        starts[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
+        return np.flatnonzero(starts)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each whole text as little-endian 32-bit integers."""
-        pieces = []
-        for text in texts:
-            if any(s in text for s in self._special) or self._irregular.search(text):
-                pieces.append([text])
-            else:
-                first, *rest = text.split(" ")
-                pieces.append([first, *[" " + x for x in rest]])
-        kept = self._kept
-        if len(kept) > KEPT_PIECES:
-            kept.clear()
-        new = list(set(chain.from_iterable(pieces)).difference(kept))
-        kept.update(zip(new, self._ids(new), strict=True))
-        out = [b"".join(map(kept.__getitem__, p)) for p in pieces]
-        for p in pieces:
-            if len(p) == 1:
-                kept.pop(p[0], None)
-        return out
+        raw = [t.encode() for t in texts]
+        offsets = np.concatenate(([0], np.cumsum([len(t) for t in raw]))).astype(np.int64)
+        joined = b"".join(raw)
+        data = np.frombuffer(joined, np.uint8)
+        starts = self._starts(texts, data, offsets)
+        ends = np.append(starts[1:], len(data))[: len(starts)]
+        found, first, piece = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        if len(self._hashes) > KEPT_PIECES:
+            self._forget()
+        at = np.searchsorted(self._hashes, found)
+        known = np.zeros(len(found), bool)
+        inside = at < len(self._hashes)
+        known[inside] = self._hashes[at[inside]] == found[inside]
+        new = np.flatnonzero(~known)
+        if len(new):
+            spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)
+            encoded = [e.ids for e in self._library.encode_batch_fast([joined[a:b].decode() for a, b in spans], add_special_tokens=False)]
+            counts = np.array([len(x) for x in encoded], dtype=np.int64)
+            self._hashes = np.insert(self._hashes, at[new], found[new])
+            self._first = np.insert(self._first, at[new], len(self._ids) + np.cumsum(counts) - counts)
+            self._count = np.insert(self._count, at[new], counts)
+            self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(encoded), "<u4", int(counts.sum()))])
+            at = np.searchsorted(self._hashes, found)
+        first, counts = self._first[at][piece], self._count[at][piece]
+        total = np.concatenate(([0], np.cumsum(counts)))
+        ids = self._ids[np.repeat(first - total[:-1], counts) + np.arange(total[-1])].tobytes()
+        cuts = (4 * total[np.searchsorted(starts, offsets)]).tolist()
+        return [ids[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
 
 
 _encoders: dict[int, PieceEncoder] = {}
@@ -105,58 +138,69 @@ def _encoder(vocabulary: str) -> PieceEncoder:
     return _encoders[key]
 
 
-def _counts(batches: Iterator[pa.RecordBatch], vocabulary: str, end: int) -> Iterator[pa.RecordBatch]:
-    """How often each id occurs in a task's texts."""
+def _slices(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """Runs of rows with about ``SLICE_BYTES`` in ``column``."""
+    for whole in batches:
+        sizes = pc.binary_length(whole.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
+        yield from row_slices(whole, sizes, min(SLICE_BYTES, BLOCK_IDS))
+
+
+def _counts(batches: Iterator[pa.RecordBatch], kind: str) -> Iterator[pa.RecordBatch]:
+    """How often each id occurs in a task's documents."""
     total = np.zeros(0, dtype=np.int64)
-    for texts in _texts(batches, 0):
-        ids = np.frombuffer(b"".join(_encoder(vocabulary).encode(texts)), "<u4")
-        found = np.bincount(ids, minlength=end + 1)
-        found[end] += len(texts)
+    for batch in _slices(batches, 0):
+        found = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), kind))
         total, found = (total, found) if len(total) >= len(found) else (found, total)
         total[: len(found)] += found
     used = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["id", "n"])
 
 
-def _texts(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[list[str]]:
-    for whole in batches:
-        sizes = pc.binary_length(whole.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
-        for batch in row_slices(whole, sizes, SLICE_BYTES):
-            yield [t or "" for t in batch.column(column).to_pylist()]
-
-
 def write_tokens(docs: DataFrame, vocabulary: str, folder: str, end: int) -> None:
     """Encode every text, append the id ``end`` and write all ids in ascending ``doc_id`` order.
 
     ``vocabulary`` is the JSON text of a byte-level tokenizer file. NULL and
     empty texts are just the end id. NULL document ids come first; rows with
-    equal ids follow each other in the order of their texts.
+    equal ids follow each other in a fixed order that depends on their texts.
+    The texts are read and encoded once: their ids wait in the shared work
+    folder, two bytes each if the vocabulary allows, until their counts are known.
     """
-    spark = docs.sparkSession
+    spark, key = docs.sparkSession, docs.schema["doc_id"]
     shared = spark.sparkContext.broadcast(vocabulary)
-    counts = docs.select("text").mapInArrow(lambda batches: _counts(batches, shared.value, end), "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    spec = json.loads(vocabulary)
+    most = max([end, *spec["model"]["vocab"].values(), *(t["id"] for t in spec.get("added_tokens") or [])])
+    kind = "<u2" if most < 1 << 16 else "<u4"
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = np.array([end], kind).tobytes()
+        for batch in _slices(batches, 1):
+            texts = _encoder(shared.value).encode([t or "" for t in batch.column(1).to_pylist()])
+            ids = [np.frombuffer(x, "<u4").astype(kind).tobytes() + last for x in texts]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+
+    waiting = new_work_dir(spark, "token-ids")
+    docs.select("doc_id", "text").mapInArrow(encoded, T.StructType([key, T.StructField("ids", T.BinaryType())])).write.option("compression", "zstd").parquet(waiting)
+    ids = spark.read.parquet(waiting)
+    counts = ids.select("ids").mapInArrow(lambda batches: _counts(batches, kind), "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     # One row per id of the vocabulary at most.
     by_rank = [r.id for r in counts.orderBy(F.desc("n"), "id").collect()]
     spark.createDataFrame(list(enumerate(by_rank)), "rank int, id long").coalesce(1).write.parquet(f"{folder}/ranks")
     rank_of = np.zeros(max(by_rank, default=0) + 1, dtype=np.uint32)
     rank_of[by_rank] = np.arange(len(by_rank))
-    ranks, key = spark.sparkContext.broadcast(rank_of), docs.schema["doc_id"]
+    ranks = spark.sparkContext.broadcast(rank_of)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         part, before = TaskContext.get().partitionId(), 0
-        last = np.array([end], "<u4").tobytes()
-        for whole in batches:
-            sizes = pc.binary_length(whole.column(1)).fill_null(0).to_numpy(zero_copy_only=False)
-            for batch in row_slices(whole, sizes, min(SLICE_BYTES, BLOCK_IDS)):
-                encoded = [x + last for x in _encoder(shared.value).encode([t or "" for t in batch.column(1).to_pylist()])]
-                values = ranks.value[np.frombuffer(b"".join(encoded), "<u4")]
-                control, data = pack(values)
-                lengths = [len(x) // 4 for x in encoded]
-                row = [[part], [before], [batch.column(0).to_pylist()], [lengths], [control], [data]]
-                yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(row, kinds, strict=True)], names=schema.names)
-                before += len(values)
+        for batch in _slices(batches, 1):
+            documents = batch.column(1).to_pylist()
+            values = ranks.value[np.frombuffer(b"".join(documents), kind)]
+            control, data = pack(values)
+            lengths = [len(x) // np.dtype(kind).itemsize for x in documents]
+            row = [[part], [before], [batch.column(0).to_pylist()], [lengths], [control], [data]]
+            yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(row, kinds, strict=True)], names=schema.names)
+            before += len(values)
 
     schema = T.StructType(
         [
@@ -169,8 +213,9 @@ def write_tokens(docs: DataFrame, vocabulary: str, folder: str, end: int) -> Non
         ]
     )
     kinds = to_arrow_schema(schema).types
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = ids.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
     ordered.mapInArrow(blocks, schema).write.option("compression", "none").parquet(f"{folder}/blocks")
+    fs.delete_own(spark, waiting)
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
