@@ -125,7 +125,36 @@ def investment_fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def investor_exit_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per investor: organizations entered, how many of them were acquired or went public later, and the median days to that.
+
+    An organization's exits are gathered as distinct days, so each entry meets
+    one row, whatever was recorded how often.
+    """
+    investments, rounds, acquisitions = (read_table(spark, tables_dir, t) for t in ("investments", "funding_rounds", "acquisitions"))
+    dated = investments.select("investor_object_id", "funding_round_id", "funded_object_id").join(rounds.select("funding_round_id", "funded_at"), "funding_round_id", "left")
+    entered = dated.groupBy("investor_object_id", "funded_object_id").agg(F.min(F.when(F.col("funded_object_id").isNotNull(), F.col("funded_at"))).alias("entry"))
+    sold = acquisitions.select(F.col("acquired_object_id").alias("funded_object_id"), F.col("acquired_at").alias("day"))
+    listed = rounds.where("funding_round_type = 'IPO'").select(F.col("object_id").alias("funded_object_id"), F.col("funded_at").alias("day"))
+    exits = sold.unionByName(listed).where("day is not null").groupBy("funded_object_id").agg(F.collect_set("day").alias("days"))
+    found = salted_join(entered, exits, ["funded_object_id"], "left", salt_by=F.col("investor_object_id"))
+    left = F.array_min(F.filter("days", lambda day: day > F.col("entry")))
+    fared = found.select("investor_object_id", "entry", F.datediff(left, "entry").alias("days"))
+    counted = fared.groupBy("investor_object_id").agg(F.count("entry").alias("organizations"), F.count("days").alias("exits"), F.median("days").alias("median_days"))
+    share = F.when(F.col("organizations") > 0, F.col("exits") / F.col("organizations"))
+    return counted.select("investor_object_id", "organizations", "exits", share.alias("exit_share"), "median_days")
+
+
 # Reference SQL (DuckDB dialect) for tests.
+INVESTOR_EXIT_RECORD_SQL = """
+WITH e AS (SELECT investor_object_id AS i, funded_object_id AS o, min(funded_at) AS d FROM investments JOIN funding_rounds USING (funding_round_id)
+  WHERE funded_object_id IS NOT NULL AND funded_at IS NOT NULL GROUP BY ALL),
+x AS (SELECT acquired_object_id AS o, acquired_at AS d FROM acquisitions UNION ALL SELECT object_id, funded_at FROM funding_rounds WHERE funding_round_type = 'IPO'),
+f AS (SELECT e.i, e.o, min(x.d) - any_value(e.d) AS days FROM e LEFT JOIN x ON x.o = e.o AND x.d > e.d GROUP BY e.i, e.o)
+SELECT i.investor_object_id, count(f.o) AS organizations, count(days) AS exits,
+  CASE WHEN count(f.o) > 0 THEN count(days) / count(f.o) END AS exit_share, median(days)::DOUBLE AS median_days
+FROM (SELECT DISTINCT investor_object_id FROM investments) i LEFT JOIN f ON f.i = i.investor_object_id GROUP BY i.investor_object_id
+"""
 FUNDING_STAGE_PROGRESSION_SQL = """
 WITH r AS (SELECT object_id, funded_at AS d, funding_round_type AS t FROM funding_rounds WHERE object_id IS NOT NULL AND funded_at IS NOT NULL),
 s0 AS (SELECT object_id, min(d) AS d FROM r WHERE t = 'Seed' GROUP BY object_id),

@@ -140,9 +140,10 @@ def test_incremental_load_merges_and_repeats_harmlessly(spark, scratch):
 
     first = spark.createDataFrame([(1, "a", None), (2, "b", None)], schema).withColumn("updated_at", ts("2010-01-01"))
     second = spark.createDataFrame([(2, "b2", None), (3, "c", None)], schema).withColumn("updated_at", ts("2012-01-01"))
-    for inc in (first, second, second):
-        incremental_load(area, "t", inc, "id", "updated_at")
-    assert sorted((r.id, r.v) for r in area.read("t").collect()) == [(1, "a"), (2, "b2"), (3, "c")]
+    undated = spark.createDataFrame([(1, "older", None), (4, "d", None), (None, "no key", None)], schema)
+    for inc in (first, second, second, undated, first):
+        table = incremental_load(area, "t", inc, "id", "updated_at")
+    assert sorted((r.id, r.v) for r in table.read().collect()) == [(1, "a"), (2, "b2"), (3, "c"), (4, "d")]
     assert high_water_mark(area, "t").startswith("2012-01-01")
 
 
