@@ -9,7 +9,8 @@ from stagehand.functions.clean import nan_to_null, null_filter, project_distinct
 from stagehand.functions.dates import in_date_range
 from stagehand.functions.metrics import col
 from stagehand.operators import profile as P
-from stagehand.plans.feed import current_milestones
+from stagehand.operators.values import find_references
+from stagehand.plans.feed import current_milestones, merge_milestone_revisions
 from stagehand.plans.columns import SOURCE_COLUMNS
 from stagehand.plans.feed import CURRENT_MILESTONES_CTE, FEED_DATE_SQL
 from stagehand.plans.quality import SOURCE_TABLES
@@ -156,6 +157,12 @@ def key_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def discover_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns of the source tables and current milestones that share values with a key column."""
+    tables = {name: read_table(spark, tables_dir, name) for name in SOURCE_TABLES}
+    return find_references(tables | {"milestones": merge_milestone_revisions(spark, tables_dir)})
+
+
 # Reference SQL (DuckDB dialect) for tests, over the tables' declared columns.
 def _distinct_with_null_sql(c: str) -> str:
     return f'count(DISTINCT "{c}") + max(CASE WHEN "{c}" IS NULL THEN 1 ELSE 0 END)'
@@ -232,3 +239,27 @@ IS_EMPTY_CHECKS_SQL = (
     + FEED_DATE_SQL.format(s="milestone_at")
     + " BETWEEN DATE '1990-01-01' AND DATE '1990-12-31')"
 )
+
+
+def _held_values_sql() -> str:
+    columns = {t: [(c, kind == "StringType()") for c, kind in SOURCE_COLUMNS[t] if kind in ("LongType()", "IntegerType()", "StringType()")] for t in SOURCE_TABLES}
+    text = ["object_id", "milestone_at", "milestone_code", "description", "source_url", "created_at", "updated_at"]
+    columns["milestones"] = [("milestone_id", False), *((c, True) for c in text)]
+    return " UNION ALL ".join(
+        f"SELECT '{t}.{c}' AS c, {is_text} AS is_text, CAST({c} AS VARCHAR) AS v, CAST(sum(copies) AS BIGINT) AS n, count(*) AS rows"
+        f" FROM {t}_rows WHERE {c} IS NOT NULL GROUP BY {c}"
+        for t, found in columns.items()
+        for c, is_text in found
+    )
+
+
+DISCOVER_FOREIGN_KEYS_SQL = (
+    CURRENT_MILESTONES_CTE
+    + "".join(f", {t}_rows AS (SELECT *, count(*) AS copies FROM {t} GROUP BY ALL)" for t in SOURCE_TABLES)
+    + ", milestones_rows AS (SELECT *, 1 AS copies FROM current_milestones), held AS MATERIALIZED ("
+    + _held_values_sql()
+    + """), k AS (SELECT c FROM held GROUP BY c HAVING max(rows) = 1), total AS (SELECT c, CAST(sum(n) AS BIGINT) AS n FROM held GROUP BY c)
+SELECT o.c AS column_name, i.c AS key_column, any_value(total.n) AS references, CAST(sum(o.n) AS BIGINT) AS matched, sum(o.n) / any_value(total.n) AS match_share
+FROM held i JOIN k ON k.c = i.c JOIN held o ON o.v = i.v AND o.is_text = i.is_text AND o.c <> i.c JOIN total ON total.c = o.c GROUP BY o.c, i.c
+"""
+)

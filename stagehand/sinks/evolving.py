@@ -51,7 +51,7 @@ class EvolvingTable:
 
         The latest revision of a key wins: the greatest ``revised`` text, then
         the later request and place. Records that are no JSON object or have no
-        usable key go to the quarantine as they are, each distinct one once.
+        usable key go to the quarantine, where each stays as first received.
         """
         stored = self._stored()
         fields = self._fields(stored)
@@ -78,9 +78,11 @@ class EvolvingTable:
 
     def _quarantine(self, unusable: DataFrame) -> None:
         name = f"{self.name}_quarantine"
+        unusable = unusable.distinct()
         if self.staging.exists(name):
-            unusable = unusable.unionByName(self.staging.read(name))
-        self.staging.overwrite(name, unusable.distinct(), from_itself=True)
+            held = self.staging.read(name)
+            unusable = held.unionByName(unusable.join(held, ["request_id", "seq"], "left_anti"))
+        self.staging.overwrite(name, unusable, from_itself=True)
 
     def read(self) -> DataFrame:
         """One typed row per key with a column for every field seen so far; NaN is NULL."""
@@ -89,3 +91,17 @@ class EvolvingTable:
     def quarantine(self) -> DataFrame:
         """Records without a usable key, as captured."""
         return self.staging.read(f"{self.name}_quarantine")
+
+    def replayed(self, resent: DataFrame) -> DataFrame:
+        """What became of quarantined records: ``request_id, seq, received, milestone_id, outcome``.
+
+        ``resent`` holds records sent again, which have been loaded since. The outcome is ``current`` if the
+        resent record is the one the table keeps for its key, ``superseded`` if
+        another is, and ``unresolved`` if nothing usable was resent.
+        """
+        place = ["request_id", "seq"]
+        again = self._typed(resent, self.known).select("source.request_id", "source.seq", F.col("row")[self.key].alias(self.key)).where(F.col(self.key).isNotNull()).distinct()
+        kept = self.staging.read(self.name).select("source.request_id", "source.seq", F.lit(True).alias("_kept"))
+        found = self.quarantine().select(*place, F.col("record").alias("received")).join(again, place, "left").join(kept, place, "left")
+        outcome = F.when(F.col(self.key).isNull(), "unresolved").when(F.col("_kept"), "current").otherwise("superseded")
+        return found.select(*place, "received", self.key, outcome.alias("outcome"))
