@@ -35,8 +35,8 @@ from stagehand.session import cut_lineage, new_work_dir
 NGRAM = 5
 #: Largest size whose linked partners lack at most one element.
 LIGHT = 9
-#: Members of a near-copy group that are compared at once.
-BLOCK = 256
+#: N-grams of the sets that are compared at once, on each side; bounds a task's memory.
+BLOCK = 1 << 20
 #: Up to so many texts that can have a partner, their keys are sent to every task.
 BROADCAST_ROWS = 1_000_000
 
@@ -231,8 +231,14 @@ def _star_links(lists: DataFrame, candidates: DataFrame) -> tuple[DataFrame, Dat
     group of edited copies.
     """
     hub = [F.col(c).alias(name) for c, name in (("set", "hub"), ("n", "hub_n"), ("known", "hub_known"))]
-    centres = lists.groupBy("ngram").agg(F.max(F.struct((F.col("known") / F.col("n")).alias("typical"), *hub)).alias("c"))
-    stars = cut_lineage(lists.join(centres, "ngram").select("set", "n", "known", "c.*").where("set <> hub").distinct())
+    centres = lists.groupBy("ngram").agg(
+        F.max(F.struct((F.col("known") / F.col("n")).alias("typical"), *hub)).alias("c"),
+        F.min("n").alias("least"),
+        F.max(9 * F.col("known") - 4 * F.col("n")).alias("most"),
+    )
+    # Whoever could link to a set leaves room for its size, and the other way round.
+    partner = (F.col("most") >= 4 * F.col("n")) & (9 * F.col("known") - 4 * F.col("n") >= 4 * F.greatest("least", 0.8 * F.col("n")))
+    stars = cut_lineage(lists.join(centres, "ngram").where(partner).select("set", "n", "known", "c.*").where("set <> hub").distinct())
     best = (
         stars.where(_can_link(F.col("known"), F.col("n"), F.col("hub_known"), F.col("hub_n")))
         .groupBy("set")
@@ -271,26 +277,30 @@ def _compare(queries: pa.Table, block: pa.Table) -> pa.Table:
 def _remaining_links(stars: DataFrame, links: DataFrame, candidates: DataFrame) -> DataFrame:
     """Links between sets that meet in a list but that the star links left apart.
 
-    Sets that meet in a list belong to one neighbourhood, a component of the
-    unconfirmed stars. In each, the sets outside the largest linked group are
-    compared with all members, in blocks of about ``BLOCK``.
+    Sets that meet in a list and could link belong to one neighbourhood, a
+    component of the unconfirmed stars. In each, the sets outside the largest
+    linked group are compared with all members. Both sides are cut into blocks
+    of about ``BLOCK`` n-grams, so no task holds a whole neighbourhood.
     """
     near = connected_components(stars).select(F.col("node").alias("set"), F.col("component").alias("area"))
     joined = connected_components(links).select(F.col("node").alias("set"), F.col("component").alias("linked_to"))
-    placed = cut_lineage(near.join(joined, "set", "left").select("set", "area", F.coalesce("linked_to", "set").alias("part")))
-    parts = placed.groupBy("area", "part").agg(F.count(F.lit(1)).alias("members"))
+    sized = near.join(candidates.select("set", "n"), "set").join(joined, "set", "left")
+    placed = cut_lineage(sized.select("set", "area", "n", F.coalesce("linked_to", "set").alias("part")))
+    parts = placed.groupBy("area", "part").agg(F.count(F.lit(1)).alias("members"), F.sum("n").alias("ngrams"))
+    blocks = lambda ngrams: F.ceil(ngrams / BLOCK).cast("int")
     areas = (
         parts.groupBy("area")
-        .agg(F.sum("members").alias("members"), F.count(F.lit(1)).alias("parts"), F.max(F.struct("members", "part")).alias("main"))
+        .agg(F.sum("ngrams").alias("ngrams"), F.count(F.lit(1)).alias("parts"), F.max(F.struct("members", "part", "ngrams")).alias("main"))
         .where("parts > 1")
-        .select("area", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks"), F.col("main.part").alias("main"))
+        .select("area", blocks(F.col("ngrams")).alias("rows"), blocks(F.col("ngrams") - F.col("main.ngrams")).alias("columns"), F.col("main.part").alias("main"))
     )
-    open_ = placed.join(areas, "area").join(candidates, "set")
-    block = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
-    members = open_.select("area", block.alias("block"), "set", "n", "ngrams").toDF("area", "block", "set", "n", "ngrams")
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    queries = open_.where("part <> main").select("area", every.alias("block"), "set", "n", "ngrams")
-    return queries.groupBy("area", "block").cogroup(members.groupBy("area", "block")).applyInArrow(_compare, "a long, b long")
+    open_ = placed.drop("n").join(areas, "area").join(candidates, "set")
+    own = lambda count: F.pmod(F.xxhash64("set"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    compared = ["area", "row", "column"]
+    members = open_.select("area", own("rows").alias("row"), every("columns").alias("column"), "set", "n", "ngrams").toDF(*compared, "set", "n", "ngrams")
+    queries = open_.where("part <> main").select("area", every("rows").alias("row"), own("columns").alias("column"), "set", "n", "ngrams")
+    return queries.groupBy(*compared).cogroup(members.groupBy(*compared)).applyInArrow(_compare, "a long, b long")
 
 
 def link_documents(docs: DataFrame, keep: list[str], width: int = NGRAM) -> DataFrame:
