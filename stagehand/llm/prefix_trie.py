@@ -39,7 +39,7 @@ STRETCH = ["block", "conv_id", "step", "next_conv_id", "next_step", *PASSED]
 def prefixes(turns: DataFrame) -> DataFrame:
     """Depth, hash, parent's hash and word count of every conversation's beginnings.
 
-    Turns are ordered by ``turn`` (NULL first), equal ones by role and text.
+    Turns are ordered by ``turn`` (NULL first), equal ones in a fixed order that depends on role and text.
     """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     words = F.size(F.filter(F.split(text, "[ \t-\r]+"), lambda w: w != "")).cast("long")

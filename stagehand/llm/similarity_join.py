@@ -336,12 +336,16 @@ def one_of_each_group(docs: DataFrame, width: int = NGRAM) -> DataFrame:
     """``docs`` with one document of each group, the one with the smallest id.
 
     Documents without words all stay. Of repeated rows of the chosen document
-    one stays; a group without any id keeps one row of each distinct text.
+    one stays. A row without an id goes if its group has one with an id; a group
+    without any keeps one row of each distinct text. Rows that share an id but
+    not their text are judged each by its own text.
     """
-    joined = link_documents(docs, ["doc_id"], width)
-    gone = joined.where("n > 0 and row.doc_id is not null and row.doc_id <> component").select("row.doc_id").distinct()
-    rest = docs.join(gone, "doc_id", "left_anti")
-    order = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(0))
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    joined = link_documents(keyed, ["doc_id", "text_key"], width)
+    copies = joined.where("n > 0 and component is not null and not row.doc_id <=> component")
+    gone = copies.select(F.col("row.doc_id").alias("gone_id"), F.col("row.text_key").alias("gone_key")).distinct()
     blank = F.coalesce(F.btrim("text", F.lit(" \t\n\x0b\x0c\r")), F.lit("")) == ""
-    placed = rest.select(F.struct(*docs.columns).alias("row"), blank.alias("blank"), F.row_number().over(order).alias("place"))
-    return placed.where("blank or place = 1").select("row.*")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("text").alias("key"), blank.alias("blank"))
+    rest = rows.join(gone, F.col("row.doc_id").eqNullSafe(F.col("gone_id")) & (F.col("key") == F.col("gone_key")), "left_anti")
+    order = Window.partitionBy("row.doc_id", "key").orderBy(F.lit(0))
+    return rest.withColumn("place", F.row_number().over(order)).where("blank or place = 1").select("row.*")

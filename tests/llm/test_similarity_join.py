@@ -6,6 +6,7 @@ import random
 import re
 
 from stagehand.llm import similarity_join
+from tests.llm.conftest import sentence
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -67,3 +68,10 @@ def test_one_of_each_group_stays(odd_docs, no_docs):
     assert ids.count(6) == 1 and 8 not in ids and 9 not in ids and 12 not in ids  # copies of 6 and 11
     assert {0, 1, 2, 11} <= set(ids)  # texts without words stay, and so does the first of a group
     assert similarity_join.one_of_each_group(no_docs).collect() == []
+
+
+def test_copies_without_an_id_go_and_other_texts_stay(spark):
+    text, other = sentence(3, 40), sentence(9, 40)
+    rows = [(1, text), (None, text), (7, text + " end"), (7, other), (None, other), (None, sentence(20, 30)), (None, sentence(20, 30))]
+    kept = similarity_join.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(kept) == 3 and {tuple(r) for r in kept} == {(1, text), (7, other), (None, sentence(20, 30))}
