@@ -76,6 +76,21 @@ class EvolvingTable:
         described = latest.select(F.col("row").cast(schema).alias("row", metadata={"fields": seen}), "source")
         return self.staging.overwrite(self.name, described, from_itself=True)
 
+    def load_in_order(self, records: DataFrame, loads: int = 6) -> None:
+        """Load many requests in the order of their ids, in at most ``loads`` loads.
+
+        Every load rewrites the table, so one for each request would take ever
+        longer. The table is the same however its records are dealt into loads:
+        consecutive requests share one, and each load is about as large as all
+        before it. A request is never split.
+        """
+        shares = [0.5**n for n in range(loads - 1, 0, -1)]
+        request = F.col("request_id")
+        ends = sorted(set(records.agg(F.percentile_approx(request, shares)).first()[0] or []))
+        for after, end in zip([None, *ends], [*ends, None]):
+            earlier = F.lit(True) if end is None else request <= end
+            self.load(records.where(earlier & (request > after) if after is not None else earlier | request.isNull()))
+
     def _quarantine(self, unusable: DataFrame) -> None:
         name = f"{self.name}_quarantine"
         unusable = unusable.distinct()

@@ -81,3 +81,19 @@ def test_any_order_of_loads_gives_the_same_table(spark, scratch):
     assert set(found) == {1, 2, 3} and table.quarantine().count() == 4
     assert (found[1]["rank"], found[2]["rank"], found[3].note, found[2].record_Object_ID) == (None, 2.5, "new", None)
     assert found[1].valuation_usd == 5.0 and found[3].object_id == "c:1"
+
+
+def test_many_requests_share_a_few_loads(spark, scratch, monkeypatch):
+    # Made-up records: every request revises one milestone and adds another; fields appear midway.
+    rows = [(r, 1, json.dumps({"milestone_id": 0, "updated_at": f"{r:03}", **({"rank": r} if r > 20 else {})})) for r in range(40)]
+    rows += [(r, 2, json.dumps({"milestone_id": r + 1, "updated_at": "1"})) for r in range(40)] + [(7, 3, "{"), (None, 1, '{"milestone_id": 99}')]
+    table, whole = (EvolvingTable(StagingArea(spark, f"{scratch}/{n}"), "milestones") for n in "ab")
+    records = spark.createDataFrame(rows, "request_id long, seq long, record string")
+    loaded, load = [], table.load
+    monkeypatch.setattr(table, "load", lambda part: (loaded.append([r.request_id for r in part.collect()]), load(part)))
+    table.load_in_order(records, loads=4)
+    whole.load(records)
+    assert 1 < len(loaded) <= 4 and sorted(sum(loaded, []), key=str) == sorted((r[0] for r in rows), key=str)
+    assert all(max(a, key=lambda r: r or 0) < min(b) for a, b in itertools.pairwise(loaded))
+    assert sorted(map(str, table.read().collect())) == sorted(map(str, whole.read().collect()))
+    assert table.quarantine().collect() == whole.quarantine().collect()
