@@ -21,11 +21,12 @@ def stage_dates(rounds: DataFrame) -> DataFrame:
 
     A stage is reached on the first date of such a round that is not before the
     date of the preceding stage. An organization's distinct dates are gathered
-    per stage, so its many rounds are no more than the days they fall on.
+    per stage, so its many rounds are no more than the days they fall on. Each
+    date reached is bound once before the next stage's dates are searched.
     """
     dated = rounds.where(F.col("object_id").isNotNull() & F.col("funded_at").isNotNull() & F.col("funding_round_type").isin(STAGES))
     days = dated.groupBy("object_id").agg(*(F.collect_set(F.when(F.col("funding_round_type") == s, F.col("funded_at"))).alias(s) for s in STAGES))
-    first_from = lambda stage, earliest: F.array_min(F.filter(F.col(stage), lambda day: day >= earliest))
+    first_from = lambda stage, earliest: F.get(F.transform(F.array(earliest), lambda start: F.array_min(F.filter(F.col(stage), lambda day: day >= start))), F.lit(0))
     reached = [F.array_min(STAGES[0])]
     for stage in STAGES[1:]:
         reached.append(first_from(stage, reached[-1]))
