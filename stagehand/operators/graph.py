@@ -1,8 +1,9 @@
 """Connected components and chain walks as iterative DataFrame jobs.
 
-Links are never expanded into all pairs of a group. A group key (a shared
-name, domain or round) becomes a hub vertex with one edge to each member, so
-the edge list grows linearly with the data however large a group is. Each round
+Links are never expanded into all pairs of a group. Each member that shares a
+group key (a name, domain or round) is linked to the smallest one, so the edge
+list grows linearly with the data however large a group is. Members are
+numbered first, and the rounds handle numbers only. Each round
 is checkpointed to the shared checkpoint folder, so lineage stays short and a
 lost executor recomputes one round, not the whole history.
 """
@@ -25,12 +26,17 @@ def hub_components(memberships: DataFrame) -> DataFrame:
     Members are comparable values; the component label is the smallest member.
     Returns ``member, component`` for every member.
     """
-    kind = memberships.schema["member"].dataType.simpleString()
-    member = F.struct(F.lit(0).alias("kind"), F.col("member").alias("member"), F.lit("").alias("hub"))
-    hub = F.struct(F.lit(1).alias("kind"), F.lit(None).cast(kind).alias("member"), F.col("hub").cast("string").alias("hub"))
-    links = memberships.where("member is not null").select(member.alias("a"), F.when(F.col("hub").isNull(), member).otherwise(hub).alias("b"))
-    # Members sort before hubs, so the smallest node of a component is its smallest member.
-    return connected_components(links).where("node.kind = 0").select("node.member", F.col("component.member").alias("component"))
+    held = memberships.where("member is not null").select("member", F.col("hub").cast("string").alias("hub")).distinct()
+    # The numbers follow the order of the members, so the smallest number of a component is its smallest member.
+    numbers = cut_lineage(held.select("member").distinct().sort("member").select("member", F.monotonically_increasing_id().alias("node")))
+    numbered = cut_lineage(salted_join(held, numbers, ["member"], salt_by=F.col("hub")).select("node", "hub"))
+    in_hubs = numbered.where("hub is not null")
+    least = in_hubs.groupBy("hub").agg(F.min("node").alias("b"))
+    links = salted_join(in_hubs, least, ["hub"], salt_by=F.col("node")).select(F.col("node").alias("a"), "b")
+    alone = numbered.where("hub is null").select(F.col("node").alias("a"), F.col("node").alias("b"))
+    found = connected_components(links.unionByName(alone)).join(numbers, "node").select("member", F.col("component").alias("node"))
+    labels = numbers.select("node", F.col("member").alias("component"))
+    return salted_join(found, labels, ["node"], salt_by=F.col("member")).select("member", "component")
 
 
 def follow_parents(parents: DataFrame, hot_share: float = 0.01) -> DataFrame:

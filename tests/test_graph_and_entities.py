@@ -135,3 +135,14 @@ def test_ultimate_parents_on_tables(spark, data_root, which):
     expected = brute_walk({k: v[1] for k, v in latest.items()})
     got = {r.acquired_object_id: (r.ultimate_parent, r.depth, r.in_cycle) for r in acquisition_ultimate_parent(spark, tables).collect()}
     assert got == expected
+
+
+def test_the_rounds_handle_numbers_and_link_members_only(spark, monkeypatch):
+    from stagehand.operators import graph
+
+    seen, find = [], graph.connected_components
+    monkeypatch.setattr(graph, "connected_components", lambda links: (seen.append((dict(links.dtypes), links.count())), find(links))[1])
+    rows = [("b", "x"), ("a", "x"), ("a", "x"), ("c", "y"), ("b", "y"), ("d", None), ("d", "z"), ("e", None), (None, "x")]
+    got = {r.member: r.component for r in hub_components(spark.createDataFrame(rows, "member string, hub string")).collect()}
+    assert got == {"a": "a", "b": "a", "c": "a", "d": "d", "e": "e"}
+    assert seen == [({"a": "bigint", "b": "bigint"}, 7)]
